@@ -96,3 +96,12 @@ def read_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def read_ledger_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return read_ledger_tables(spark, root)
+
+
+# Row counts of the four stored tables, repeated rows included.
+READ_LEDGER_TABLES_SQL = """
+SELECT 'warehouses' AS table_name, count(*) AS rows FROM warehouses
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'stock_movements', count(*) FROM stock_movements
+UNION ALL SELECT 'suppliers', count(*) FROM suppliers
+"""
