@@ -105,3 +105,18 @@ UNION ALL SELECT 'products', count(*) FROM products
 UNION ALL SELECT 'stock_movements', count(*) FROM stock_movements
 UNION ALL SELECT 'suppliers', count(*) FROM suppliers
 """
+
+
+# Ledger columns added after the first files were written; older files lack them.
+LATER_MOVEMENT_COLUMNS = ("unit_cost_at_movement", "supplier_id")
+
+
+def read_ledger_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A ledger folder whose older files lack the later columns, read as one table.
+
+    The files' footers are checked first: a column stored with two types, or a
+    required column missing, fails the read with the column named. Rows of
+    older files get nulls in the later columns; nothing else changes.
+    """
+    verify_schema(spark, path, "stock_movements", S.STOCK_MOVEMENTS, LATER_MOVEMENT_COLUMNS)
+    return spark.read.schema(S.STOCK_MOVEMENTS).parquet(path)
