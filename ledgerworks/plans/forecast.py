@@ -1,12 +1,16 @@
 """Forecast daily issued units per product for the weeks after a reporting day.
 
-The model is a seasonal average: for each product and weekday, the mean units
-issued on that weekday over the last ``history_weeks`` weeks up to ``as_of``
-(days without issues count as zero). Issues are aggregated per product and day
-first, so a hot product is reduced to one row per day before anything else;
-the forecast grid is one row per product and future day.
+Issues are intermittent: most products see an issue only every few weeks, so
+a day-by-day or weekday pattern is mostly noise. The model is the mean daily
+rate of the last ``history_weeks`` weeks up to ``as_of`` (days without issues
+count as zero), the usual point forecast for intermittent demand. Each issue is
+first capped at its product's robust upper bound (median plus
+``cap_score`` robust standard deviations of the product's issue quantities in
+the window), so a mistyped quantity near 2^31 cannot dominate a forecast.
 
-Movements dated after ``as_of`` are not history and are ignored.
+Everything is a per-product aggregate (quantile sketches and sums, partially
+aggregated before the shuffle); the only join on the product key is between
+one-row-per-product tables. Movements dated after ``as_of`` are not history.
 """
 
 from __future__ import annotations
@@ -20,41 +24,61 @@ from ledgerworks.functions import movement as mv
 from ledgerworks.operators.dedup import distinct_movements
 from ledgerworks.plans.common import Ledger
 
-HISTORY_WEEKS = 12
+HISTORY_WEEKS = 52
 HORIZON_DAYS = 28
+CAP_SCORE = 5.0
+IQR_TO_SIGMA = 1.349
 
 
 def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def daily_issues(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """``product_id, movement_date, units``: exact issues per product and day in [first, last]."""
+def issues_between(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Distinct exact issues dated in [first, last]."""
     window = ledger.where((F.col("movement_date") >= F.lit(first)) & (F.col("movement_date") <= F.lit(last)))
     d = distinct_movements(window, ["product_id", "movement_type", "quantity", "movement_date"])
-    return (d.where(mv.is_issue()).groupBy("product_id", "movement_date")
+    return d.where(mv.is_issue())
+
+
+def daily_issues(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """``product_id, movement_date, units``: exact issues per product and day in [first, last]."""
+    return (issues_between(ledger, first, last).groupBy("product_id", "movement_date")
             .agg(F.sum(mv.qty64()).alias("units")))
 
 
+def issue_rates(ledger: DataFrame, as_of, history_weeks: int = HISTORY_WEEKS,
+                cap_score: float = CAP_SCORE) -> DataFrame:
+    """``product_id, history_units, daily_rate`` over the window ending on ``as_of``."""
+    end = _day(as_of)
+    days = 7 * history_weeks
+    issues = issues_between(ledger, end - dt.timedelta(days=days - 1), end).cache()
+    q = F.percentile_approx("quantity", [0.25, 0.5, 0.75], 10_000)
+    caps = (issues.groupBy("product_id").agg(q.alias("_q"))
+            .select("product_id",
+                    (F.col("_q")[1] + F.lit(cap_score) * F.greatest(
+                        (F.col("_q")[2] - F.col("_q")[0]) / F.lit(IQR_TO_SIGMA), F.lit(1.0))).alias("_cap")))
+    # Per-product partial sums of the issues, split by whether they exceed the cap, are
+    # joined to the caps on one-row-per-product tables only.
+    sums = issues.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_n"))
+    capped = (sums.join(caps, "product_id")
+              .select("product_id", (F.least(F.col("quantity").cast("double"), F.col("_cap"))
+                                     * F.col("_n")).alias("_units")))
+    return (capped.groupBy("product_id").agg(F.sum("_units").alias("history_units"))
+            .withColumn("daily_rate", F.col("history_units") / F.lit(days)))
+
+
 def issue_demand_forecast(ledger: DataFrame, products: DataFrame, as_of="2026-12-31",
                           history_weeks: int = HISTORY_WEEKS,
                           horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per stored product with issues in the history window, one row per future day."""
     end = _day(as_of)
-    start = end - dt.timedelta(days=7 * history_weeks - 1)
-    daily = daily_issues(ledger, start, end)
-    weekday_mean = (daily.groupBy("product_id", F.dayofweek("movement_date").alias("weekday"))
-                    .agg((F.sum("units") / F.lit(history_weeks)).alias("forecast_units")))
-    history = daily.groupBy("product_id").agg(F.sum("units").alias("history_units"))
+    rates = issue_rates(ledger, end, history_weeks)
     future = F.explode(F.sequence(F.lit(end + dt.timedelta(days=1)),
                                   F.lit(end + dt.timedelta(days=horizon_days))))
-    grid = (history.join(products.select("product_id", "product_code"), "product_id")
-            .select("product_id", "product_code", "history_units", future.alias("forecast_date"))
-            .withColumn("weekday", F.dayofweek("forecast_date")))
-    return (grid.join(weekday_mean, ["product_id", "weekday"], "left")
-            .select("product_id", "product_code", "forecast_date",
-                    F.coalesce(F.col("forecast_units"), F.lit(0.0)).cast("double").alias("forecast_units"),
-                    "history_units"))
+    return (rates.join(products.select("product_id", "product_code"), "product_id")
+            .select("product_id", "product_code", future.alias("forecast_date"),
+                    F.col("daily_rate").alias("forecast_units"), "history_units"))
 
 
 def issue_demand_forecast_job(spark: SparkSession, root: str, as_of="2026-12-31") -> DataFrame:

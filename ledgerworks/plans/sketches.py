@@ -1,9 +1,14 @@
 """Approximate ledger statistics from mergeable sketches.
 
 Each estimate is a partial aggregate: executors build a sketch per key over
-their own rows (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries
-for quantiles) and only the sketches are shuffled and merged, so a hot key
-costs one small sketch per task instead of moving its rows.
+their own rows (Apache DataSketches HLL for distinct counts, Greenwald-Khanna
+summaries for quantiles) and only the sketches are shuffled and merged, so a
+hot key costs one small sketch per task instead of moving its rows.
+
+The DataSketches HLL keeps small sets as exact lists of 26-bit coupons and
+switches to registers only as they grow, so small warehouses are counted
+exactly; Spark's HyperLogLog++ (``approx_count_distinct``) loses items to
+register collisions even at a handful of values.
 """
 
 from __future__ import annotations
@@ -15,21 +20,22 @@ from ledgerworks import schema as S
 from ledgerworks.operators.dedup import distinct_movements
 from ledgerworks.plans.common import Ledger
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: relative standard error about 1.04 / 2^(14/2) = 0.8%.
+HLL_LG_K = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 HEAVY_HITTER_SHARE = 0.01
 
 
-def approx_distinct_products_per_warehouse(ledger: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_products_per_warehouse(ledger: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct products per warehouse id occurring in the ledger.
 
     Copies of a row cannot change a distinct count, so no deduplication is needed.
     """
+    sketch = F.hll_sketch_agg("product_id", lg_k)
     return (ledger.groupBy("warehouse_id")
-            .agg(F.approx_count_distinct("product_id", rsd).cast("double").alias("est_products")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_products")))
 
 
 def approx_quantity_quantiles(ledger: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
