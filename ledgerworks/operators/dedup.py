@@ -1,9 +1,15 @@
 """Collapse ledger rows that a retried append stored more than once.
 
 Rows that share a ``movement_id`` are exact copies, so one of them stands for
-the movement. Deduplication is an aggregate keyed on ``movement_id``: map-side
-partial aggregation drops copies inside each input split, and the shuffle on a
-unique id is evenly spread even when one product or warehouse is hot.
+the movement. Because copies agree in every column, removing them is a plain
+``distinct()`` over the projected columns: a hash aggregate whose keys are the
+columns themselves, kept in generated code, with map-side partial aggregation
+dropping copies inside each input split. ``dropDuplicates(["movement_id"])``
+would give the same rows but keeps the other columns with ``first()``
+aggregates, which on string columns falls back to sorting the whole ledger
+before and after the shuffle. The shuffle is keyed on all projected columns,
+movement_id among them, so it is evenly spread even when one product or
+warehouse is hot.
 """
 
 from __future__ import annotations
@@ -22,9 +28,10 @@ def distinct_movements(ledger: DataFrame, columns: Sequence[str] | None = None)
     if columns is not None:
         keep = ["movement_id"] + [c for c in columns if c != "movement_id"]
         ledger = ledger.select(*keep)
-    return ledger.dropDuplicates(["movement_id"])
+    return ledger.distinct()
 
 
-def distinct_lines(batch: DataFrame, keys: Sequence[str] = ("batch_id", "line_no")) -> DataFrame:
-    """One row per delivered line; repeated deliveries of a line are exact copies."""
-    return batch.dropDuplicates(list(keys))
+def distinct_lines(batch: DataFrame) -> DataFrame:
+    """One row per delivered line (batch_id, line_no); repeated deliveries of a
+    line are exact copies, so a ``distinct()`` over all columns keeps one."""
+    return batch.distinct()

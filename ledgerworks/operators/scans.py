@@ -44,7 +44,9 @@ def ordered_scan(rows: DataFrame, keys: Sequence[str], order_col: str, id_col: s
     r = rows.withColumn("_chunk", F.floor(F.col(id_col) / F.lit(block)).cast("long"))
     r = r.repartition(*chunk_key)
     if dedupe:
-        r = r.dropDuplicates(chunk_key + [id_col])
+        # Rows repeating an id are exact copies: a distinct() keeps the hash aggregate in
+        # generated code and reuses the chunk partitioning.
+        r = r.distinct()
 
     chunk_aggs = []
     for name, (kind, value, _inclusive) in aggs.items():
