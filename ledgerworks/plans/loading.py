@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerworks import schema as S
 from ledgerworks.functions import parse as P
@@ -254,7 +255,14 @@ def warehouse_batch(incoming: DataFrame, warehouses: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ idempotent loads
 
 class LoadRegister:
-    """Bookkeeping of one stored table's loads: accepted rows and quarantine."""
+    """Bookkeeping of one stored table's loads: accepted rows, quarantine, published loads.
+
+    Every read is bounded by the work at hand, not by the table's history:
+    registered lines are looked up within the incoming batch-id range, the
+    next id comes from the high-water mark of published loads plus the stored
+    rows above it (Parquet statistics skip every older row group), and
+    publishing looks only at loads without a published mark.
+    """
 
     def __init__(self, spark: SparkSession, root: str, table: str):
         self.spark = spark
@@ -263,6 +271,7 @@ class LoadRegister:
         base = f"{root.rstrip('/')}/_loads/{table}"
         self.accepted_path = f"{base}/accepted"
         self.quarantine_path = f"{base}/quarantine"
+        self.published_path = f"{base}/published"
         self.declared = S.STORED_TABLES[table]
 
     def _read(self, path: str, schema) -> DataFrame:
@@ -272,7 +281,6 @@ class LoadRegister:
             return self.spark.createDataFrame([], schema)
 
     def accepted(self) -> DataFrame:
-        from pyspark.sql import types as T
         schema = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("line_no", T.IntegerType())]
                               + list(self.declared.fields)
@@ -280,7 +288,6 @@ class LoadRegister:
         return self._read(self.accepted_path, schema)
 
     def quarantine(self) -> DataFrame:
-        from pyspark.sql import types as T
         schema = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("line_no", T.IntegerType()),
                                T.StructField("rule", T.StringType()),
@@ -288,12 +295,38 @@ class LoadRegister:
                                T.StructField("load_id", T.StringType())])
         return self._read(self.quarantine_path, schema)
 
+    def published(self) -> DataFrame:
+        """One row per published load: its id and the largest id it appended."""
+        schema = T.StructType([T.StructField("load_id", T.StringType()),
+                               T.StructField("max_id", T.LongType())])
+        return self._read(self.published_path, schema)
+
     def stored(self) -> DataFrame:
         return self.spark.read.schema(self.declared).parquet(self.table_path)
 
+    def high_water(self, id_column: str) -> int:
+        """The largest id in the stored table.
+
+        Starts from the published marks and reads only stored ids above them, so
+        a table that grows by loads is never scanned in full again; rows appended
+        by other writers are still seen.
+        """
+        mark = int(self.published().agg(F.max("max_id")).first()[0] or 0)
+        newer = self.stored().where(F.col(id_column) > F.lit(mark)).agg(F.max(id_column)).first()[0]
+        return max(mark, int(newer or 0))
+
+    @staticmethod
+    def _batch_range(incoming: DataFrame) -> Column:
+        lo, hi = incoming.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if lo is None:
+            return F.lit(False)
+        return F.col("batch_id").between(F.lit(lo), F.lit(hi))
+
     def pending(self, incoming: DataFrame) -> DataFrame:
         """Lines of ``incoming`` not yet registered as accepted or quarantined."""
-        seen = self.accepted().select(*LINE).unionByName(self.quarantine().select(*LINE))
+        in_range = self._batch_range(incoming)
+        seen = (self.accepted().where(in_range).select(*LINE)
+                .unionByName(self.quarantine().where(in_range).select(*LINE)))
         return incoming.join(seen, LINE, "left_anti")
 
     def register(self, numbered: DataFrame, violations: DataFrame, load_id: str) -> None:
@@ -303,19 +336,30 @@ class LoadRegister:
          .write.mode("append").parquet(self.accepted_path))
 
     def publish(self, id_column: str) -> None:
-        """Append registered rows whose id the stored table does not hold yet."""
-        registered = self.accepted()
-        low = registered.agg(F.min(id_column)).first()[0]
-        if low is None:
+        """Append the rows of registered, unpublished loads that the table lacks, then mark them.
+
+        A stop after the append but before the mark is repaired by the next
+        call: the rows already present are found by id and not appended again.
+        """
+        marks = self.published().select("load_id")
+        waiting = self.accepted().join(marks, "load_id", "left_anti")
+        # One row per unpublished load: normally none or one.
+        loads = waiting.groupBy("load_id").agg(F.min(id_column).alias("lo"),
+                                               F.max(id_column).alias("hi")).collect()
+        if not loads:
             return
+        low = min(r["lo"] for r in loads)
         present = self.stored().select(id_column).where(F.col(id_column) >= F.lit(low))
-        missing = registered.join(present, id_column, "left_anti")
+        missing = waiting.join(present, id_column, "left_anti")
         missing.select(*self.declared.fieldNames()).write.mode("append").parquet(self.table_path)
+        done = self.spark.createDataFrame([(r["load_id"], r["hi"]) for r in loads],
+                                          self.published().schema)
+        done.coalesce(1).write.mode("append").parquet(self.published_path)
 
     def result(self, incoming: DataFrame) -> DataFrame:
         """The registered rows of the lines in ``incoming``, as stored."""
         lines = incoming.select(*LINE).distinct()
-        return (self.accepted().join(lines, LINE, "left_semi")
+        return (self.accepted().where(self._batch_range(incoming)).join(lines, LINE, "left_semi")
                 .select(*self.declared.fieldNames()))
 
 
@@ -329,7 +373,7 @@ def _load(spark: SparkSession, root: str, table: str, id_column: str, incoming:
     checked = check(pending)
     violations = _explode(checked)
     accepted = accept(checked)
-    start = max(_max_id(register.stored(), id_column), _max_id(register.accepted(), id_column))
+    start = register.high_water(id_column)
     numbered = number_rows(accepted, ARRIVAL, id_column, start)
     register.register(numbered, violations, uuid.uuid4().hex)
     register.publish(id_column)
