@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerworks.functions.text import normalized_name
 from ledgerworks.plans.common import Ledger
 
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 SMOOTHING = 0.5
 
 

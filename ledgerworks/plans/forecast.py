@@ -8,16 +8,15 @@ first capped at its product's robust upper bound (median plus
 ``cap_score`` robust standard deviations of the product's issue quantities in
 the window), so a mistyped quantity near 2^31 cannot dominate a forecast.
 
-Everything is a per-product aggregate (quantile sketches and sums, partially
-aggregated before the shuffle); the only join on the product key is between
-one-row-per-product tables. Movements dated after ``as_of`` are not history.
+The ledger window is read once and reduced to counts per product and
+quantity before anything is ordered or joined. Movements dated after ``as_of`` are not history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions import movement as mv
@@ -49,21 +48,30 @@ def daily_issues(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 
 def issue_rates(ledger: DataFrame, as_of, history_weeks: int = HISTORY_WEEKS,
                 cap_score: float = CAP_SCORE) -> DataFrame:
-    """``product_id, history_units, daily_rate`` over the window ending on ``as_of``."""
+    """``product_id, history_units, daily_rate`` over the window ending on ``as_of``.
+
+    The issues are reduced once to counts per (product, quantity): a small
+    table, since a product has few distinct quantities however often it moves.
+    The product's quartiles (exact, by cumulative counts), its cap and the
+    capped sum all come from windows and an aggregate over that one table,
+    partitioned once by product.
+    """
     end = _day(as_of)
     days = 7 * history_weeks
-    issues = issues_between(ledger, end - dt.timedelta(days=days - 1), end).cache()
-    q = F.percentile_approx("quantity", [0.25, 0.5, 0.75], 10_000)
-    caps = (issues.groupBy("product_id").agg(q.alias("_q"))
-            .select("product_id",
-                    (F.col("_q")[1] + F.lit(cap_score) * F.greatest(
-                        (F.col("_q")[2] - F.col("_q")[0]) / F.lit(IQR_TO_SIGMA), F.lit(1.0))).alias("_cap")))
-    # Per-product partial sums of the issues, split by whether they exceed the cap, are
-    # joined to the caps on one-row-per-product tables only.
-    sums = issues.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_n"))
-    capped = (sums.join(caps, "product_id")
-              .select("product_id", (F.least(F.col("quantity").cast("double"), F.col("_cap"))
-                                     * F.col("_n")).alias("_units")))
+    issues = issues_between(ledger, end - dt.timedelta(days=days - 1), end)
+    counts = issues.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_n"))
+    product = Window.partitionBy("product_id")
+    running = product.orderBy("quantity").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select("*", F.sum("_n").over(running).alias("_cum"),
+                           F.sum("_n").over(product).alias("_total"))
+
+    def quartile(p: float):
+        return F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_total"), F.col("quantity"))).over(product)
+
+    q1, q2, q3 = quartile(0.25), quartile(0.5), quartile(0.75)
+    cap = q2 + F.lit(cap_score) * F.greatest((q3 - q1) / F.lit(IQR_TO_SIGMA), F.lit(1.0))
+    capped = ranked.select("product_id", (F.least(F.col("quantity").cast("double"), cap)
+                                          * F.col("_n")).alias("_units"))
     return (capped.groupBy("product_id").agg(F.sum("_units").alias("history_units"))
             .withColumn("daily_rate", F.col("history_units") / F.lit(days)))
 
