@@ -11,12 +11,12 @@ import math
 import duckdb
 import pytest
 
-from ledgerworks.plans import (activity, audits, components, history, incoming, loading, reports,
-                               rollups, snapshots, suppliers, valuation)
+from ledgerworks.plans import (activity, audits, components, history, incoming, loading, planning,
+                               reports, rollups, snapshots, suppliers, valuation)
 from ledgerworks.sources import tables
 
-MODULES = [activity, audits, components, history, incoming, loading, reports, rollups, snapshots,
-           suppliers, valuation, tables]
+MODULES = [activity, audits, components, history, incoming, loading, planning, reports, rollups,
+           snapshots, suppliers, valuation, tables]
 TABLES = ["warehouses", "suppliers", "products", "stock_movements", "incoming_movements",
           "incoming_products", "incoming_warehouses"]
 
