@@ -118,6 +118,24 @@ def test_mixed_schema_ledger(spark, seed, tmp_path):
         tables.read_ledger_folder(spark, bad)
 
 
+def test_create_tables_then_load_from_empty(spark, tmp_path):
+    root = str(tmp_path / "ledger")
+    tables.create_ledger_tables(spark, root)
+    with pytest.raises(Exception):
+        tables.create_ledger_tables(spark, root)
+    counts = {r.table_name: r.rows for r in tables.read_ledger_tables(spark, root).collect()}
+    assert counts == {"warehouses": 0, "products": 0, "stock_movements": 0, "suppliers": 0}
+    at = dt.datetime(2026, 3, 1)
+    lines = spark.createDataFrame([(1, 1, at, "Central Warehouse", "Nellore"),
+                                   (1, 2, at, "North Hub", "Hyderabad")], S.INCOMING_WAREHOUSES)
+    from ledgerworks.plans import loading
+    got = sorted((r.warehouse_id, r.warehouse_name) for r in
+                 loading.load_warehouse_batch(spark, root, lines).collect())
+    assert got == [(1, "Central Warehouse"), (2, "North Hub")]
+    tables.create_ledger_tables(spark, root, overwrite=True)
+    assert tables.warehouses(spark, root).count() == 0
+
+
 def test_read_ledger_tables_refuses_wrong_column_type(spark, seed, tmp_path):
     m, p, w = seed
     root = str(tmp_path / "ledger")
