@@ -157,3 +157,25 @@ def test_warehouse_rules(spark, tmp_path):
     loaded = sorted((r.warehouse_id, r.warehouse_name)
                     for r in loading.load_warehouse_batch(spark, root, incoming).collect())
     assert loaded == [(4, "East Hub"), (5, "north hub"), (6, "North Hub ")]
+
+
+def test_every_line_is_either_accepted_or_listed(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    p, w = tables.products(spark, root), tables.warehouses(spark, root)
+    cases = [
+        (tables.read_table(spark, root, "incoming_movements"),
+         lambda i: loading.movement_batch_violations(i, p, w),
+         lambda i: loading.accepted_movement_lines(i, p, w)),
+        (tables.read_table(spark, root, "incoming_products"),
+         lambda i: loading.product_batch_violations(i, p),
+         lambda i: loading.accepted_product_lines(i, p)),
+        (tables.read_table(spark, root, "incoming_warehouses"),
+         lambda i: loading.warehouse_batch_violations(i, w),
+         lambda i: loading.accepted_warehouse_lines(i, w)),
+    ]
+    for incoming, violations, accepted in cases:
+        lines = {tuple(r) for r in incoming.select("batch_id", "line_no").distinct().collect()}
+        rejected = {tuple(r) for r in violations(incoming).select("batch_id", "line_no").distinct().collect()}
+        kept = [tuple(r) for r in accepted(incoming).select("batch_id", "line_no").collect()]
+        assert len(kept) == len(set(kept))
+        assert rejected.isdisjoint(kept) and rejected | set(kept) == lines
