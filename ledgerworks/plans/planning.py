@@ -1,4 +1,4 @@
-"""Replenishment planning views: ABC classes by issued value, and days of cover.
+"""Replenishment planning views: ABC classes by issued value, days of cover, stock turnover.
 
 ABC classification ranks products by the list-price value of their issues and
 cuts the ranking where the running share of value passes 80% and 95%. The
@@ -81,6 +81,36 @@ def days_of_cover(ledger: DataFrame, products: DataFrame, as_of="2026-12-31",
                     F.when(rate > 0, F.col("total_stock") / rate).alias("days_of_cover")))
 
 
+def stock_turnover(ledger: DataFrame, products: DataFrame, start="2026-01-01",
+                   end="2026-12-31") -> DataFrame:
+    """Every stored product: units issued in [start, end], average stock over those
+    days, and their ratio (null when the average is not positive).
+
+    The average is time-weighted without a calendar: stock at the end of day d
+    is the opening stock plus the changes dated up to d, so its mean over the N
+    days is the opening stock plus each in-period change weighted by the share
+    of days it is in effect, (end - date + 1) / N. That is one grouped sum over
+    the ledger, partially aggregated before the shuffle. Stock counts receipts
+    minus issues over all warehouses; other types change nothing.
+    """
+    first = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
+    last = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
+    days = (last - first).days + 1
+    d = distinct_movements(ledger.where(F.col("movement_date") <= F.lit(last)),
+                           ["product_id", "movement_type", "quantity", "movement_date"])
+    in_period = F.col("movement_date") >= F.lit(first)
+    weight = F.when(in_period, (F.datediff(F.lit(last), F.col("movement_date")) + 1) / F.lit(days)) \
+        .otherwise(F.lit(1.0))
+    totals = d.groupBy("product_id").agg(
+        F.sum(F.when(in_period & mv.is_issue(), mv.qty64()).otherwise(F.lit(0))).alias("issued_units"),
+        F.sum(mv.balance_delta().cast("double") * weight).alias("avg_on_hand"))
+    out = products.select("product_id", "product_code").join(totals, "product_id", "left")
+    issued = F.coalesce(F.col("issued_units"), F.lit(0)).cast("long")
+    avg = F.coalesce(F.col("avg_on_hand"), F.lit(0.0))
+    return out.select("product_id", "product_code", issued.alias("issued_units"), avg.alias("avg_on_hand"),
+                      F.when(avg > 0, issued / avg).alias("turnover"))
+
+
 def abc_classification_job(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
     return abc_classification(t.movements, t.products)
@@ -91,6 +121,30 @@ def days_of_cover_job(spark: SparkSession, root: str, as_of="2026-12-31") -> Dat
     return days_of_cover(t.movements, t.products, as_of)
 
 
+def stock_turnover_job(spark: SparkSession, root: str, start="2026-01-01",
+                       end="2026-12-31") -> DataFrame:
+    t = Ledger(spark, root)
+    return stock_turnover(t.movements, t.products, start, end)
+
+
+# Issued units, time-weighted average stock and turnover for 2026 (365 days).
+STOCK_TURNOVER_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_movements WHERE movement_date <= DATE '2026-12-31'),
+t AS (SELECT product_id,
+             SUM(CASE WHEN movement_date >= DATE '2026-01-01' AND movement_type = 'OUT'
+                      THEN CAST(quantity AS BIGINT) ELSE 0 END) AS issued_units,
+             SUM(CAST(CASE WHEN movement_type = 'IN' THEN quantity WHEN movement_type = 'OUT' THEN -quantity
+                           ELSE 0 END AS DOUBLE)
+                 * CASE WHEN movement_date >= DATE '2026-01-01'
+                        THEN (DATE '2026-12-31' - movement_date + 1) / 365.0 ELSE 1.0 END) AS avg_on_hand
+      FROM m GROUP BY product_id)
+SELECT p.product_id, p.product_code, CAST(COALESCE(t.issued_units, 0) AS BIGINT) AS issued_units,
+       COALESCE(t.avg_on_hand, 0.0) AS avg_on_hand,
+       CASE WHEN COALESCE(t.avg_on_hand, 0.0) > 0 THEN COALESCE(t.issued_units, 0) / t.avg_on_hand END AS turnover
+FROM products p LEFT JOIN t ON t.product_id = p.product_id
+"""
+
+
 # Issued value per stored product, ranked, with running share and class.
 ABC_CLASSIFICATION_SQL = """
 WITH m AS (SELECT DISTINCT * FROM stock_movements),

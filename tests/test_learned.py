@@ -81,3 +81,25 @@ def test_unusual_flags(spark):
     ledger = _ledger(spark, rows)
     flags = {r.movement_id: r.reasons for r in anomalies.unusual_movement_flags(ledger).collect()}
     assert flags == {41: ["quantity"], 42: ["backdated"]}
+
+
+def test_turnover_average_equals_day_by_day_balance(spark):
+    from ledgerworks.plans import planning
+    start, end = dt.date(2026, 1, 1), dt.date(2026, 1, 31)
+    rows = [(1, 1, "IN", 100, dt.date(2025, 12, 20)), (1, 2, "IN", 10, dt.date(2026, 1, 1)),
+            (1, 1, "OUT", 30, dt.date(2026, 1, 10)), (1, 1, "IN", 50, dt.date(2026, 1, 31)),
+            (1, 1, "ADJ", 999, dt.date(2026, 1, 5)), (1, 1, "OUT", 70, dt.date(2026, 2, 3))]
+    ledger = _ledger(spark, rows)
+    products = spark.createDataFrame([(1, "P-1", "Pump", None, Decimal("1.00"), 1),
+                                      (2, "P-2", "Idle", None, Decimal("1.00"), 1)], S.PRODUCTS)
+    got = {r.product_code: r for r in planning.stock_turnover(ledger, products, start, end).collect()}
+    balances = []
+    for i in range((end - start).days + 1):
+        day = start + dt.timedelta(days=i)
+        balances.append(sum(q if k == "IN" else -q for _p, _w, k, q, d in rows
+                            if d <= day and k in ("IN", "OUT")))
+    average = sum(balances) / len(balances)
+    assert got["P-1"].issued_units == 30
+    assert got["P-1"].avg_on_hand == pytest.approx(average)
+    assert got["P-1"].turnover == pytest.approx(30 / average)
+    assert got["P-2"].issued_units == 0 and got["P-2"].turnover is None
