@@ -75,3 +75,21 @@ def test_no_python_in_any_plan(spark, data_dir):
             if attr.endswith("_job"):
                 plan = getattr(module, attr)(spark, root)._jdf.queryExecution().executedPlan().toString()
                 assert "EvalPython" not in plan and "PythonUDF" not in plan, attr
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_reach_the_scan_and_columns_are_pruned(spark, data_dir):
+    from ledgerworks.sources import tables
+    root = f"{data_dir}/sf0.001"
+    m, p, w = tables.movements(spark, root), tables.products(spark, root), tables.warehouses(spark, root)
+    by_id = _plan(reports.movement_history_by_id(m, w, 1))
+    assert "EqualTo(product_id,1)" in by_id
+    as_of = _plan(rollups.stock_as_of_date(m, p, w, "2025-12-31"))
+    assert "LessThanOrEqual(movement_date,2025-12-31)" in as_of
+    summary = _plan(reports.stock_summary(m, p, w))
+    ledger_scans = [line for line in summary.split("\n") if "stock_movements" in line]
+    assert ledger_scans and all("reference_note" not in line and "supplier_id" not in line
+                                for line in ledger_scans)
