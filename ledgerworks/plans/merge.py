@@ -11,11 +11,15 @@ The increment is aggregated to one row per pair before the join (map-side
 partial sums shrink even a hot pair to one row per task), so each merge moves
 at most one row per pair, never the increment's movements.
 
-Layout under ``table_path``: ``version=<n>/`` data folders and ``_merge_log/``.
+Layout under ``table_path``: ``version=<n>-<unique>/`` data folders and
+``_merge_log/``. Nothing is overwritten or deleted; a folder left by a merge
+that stopped before logging is simply never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +38,7 @@ BALANCE_SCHEMA = T.StructType([
 LOG_SCHEMA = T.StructType([
     T.StructField("increment_id", T.StringType()),
     T.StructField("version", T.LongType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 PAIR = ["product_id", "warehouse_id"]
@@ -44,7 +49,7 @@ def _log_path(table_path: str) -> str:
 
 
 def _version_path(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/version={version}"
+    return f"{table_path.rstrip('/')}/version={version}-{uuid.uuid4().hex}"
 
 
 def merge_log(spark: SparkSession, table_path: str) -> DataFrame:
@@ -55,18 +60,24 @@ def merge_log(spark: SparkSession, table_path: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
+def _newest(spark: SparkSession, table_path: str):
+    """The newest log entry (version, folder), or None before the first merge."""
+    return (merge_log(spark, table_path).orderBy(F.col("version").desc())
+            .select("version", "folder").first())
+
+
 def current_version(spark: SparkSession, table_path: str) -> int:
     """The newest logged version, 0 for an empty table."""
-    value = merge_log(spark, table_path).agg(F.max("version")).first()[0]
-    return int(value or 0)
+    newest = _newest(spark, table_path)
+    return int(newest[0]) if newest else 0
 
 
 def read_balances(spark: SparkSession, table_path: str) -> DataFrame:
     """The balance table as of the newest logged merge."""
-    version = current_version(spark, table_path)
-    if version == 0:
+    newest = _newest(spark, table_path)
+    if newest is None:
         return spark.createDataFrame([], BALANCE_SCHEMA)
-    return spark.read.schema(BALANCE_SCHEMA).parquet(_version_path(table_path, version))
+    return spark.read.schema(BALANCE_SCHEMA).parquet(newest[1])
 
 
 def increment_balances(increment: DataFrame) -> DataFrame:
@@ -98,7 +109,8 @@ def merge_increment(spark: SparkSession, table_path: str, increment: DataFrame,
         (F.coalesce(F.col("o.movements"), F.lit(0))
          + F.coalesce(F.col("n.movements"), F.lit(0))).cast("long").alias("movements"),
         F.greatest(F.col("o.last_movement_id"), F.col("n.last_movement_id")).alias("last_movement_id"))
-    merged.write.mode("overwrite").parquet(_version_path(table_path, version + 1))
-    entry = spark.createDataFrame([(increment_id, version + 1)], LOG_SCHEMA)
+    folder = _version_path(table_path, version + 1)
+    merged.write.mode("errorifexists").parquet(folder)
+    entry = spark.createDataFrame([(increment_id, version + 1, folder)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(table_path))
     return True

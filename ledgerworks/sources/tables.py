@@ -43,15 +43,14 @@ def suppliers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "suppliers")
 
 
-def create_ledger_tables(spark: SparkSession, root: str, overwrite: bool = False) -> None:
+def create_ledger_tables(spark: SparkSession, root: str) -> None:
     """Create the four stored tables under ``root``, empty, with their declared schemas.
 
-    An existing table is an error unless ``overwrite`` is set, in which case
-    it is replaced by an empty one (its rows are gone).
+    An existing table is an error: creation never replaces stored rows.
     """
-    mode = "overwrite" if overwrite else "errorifexists"
     for name, declared in S.STORED_TABLES.items():
-        spark.createDataFrame([], declared).coalesce(1).write.mode(mode).parquet(table_path(root, name))
+        (spark.createDataFrame([], declared).coalesce(1).write.mode("errorifexists")
+         .parquet(table_path(root, name)))
 
 
 def verify_schema(spark: SparkSession, path: str, table: str, declared,

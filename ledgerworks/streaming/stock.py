@@ -7,8 +7,13 @@ key; both live in the query's checkpoint, so a stopped query resumes without
 counting anything twice. No watermark is used: late movements count in full.
 
 Each micro-batch hands the complete totals to ``foreachBatch``, which joins the
-fixed dimension tables and overwrites the published result. A micro-batch that
-is replayed after a failure rewrites the same result, so the sink is idempotent.
+fixed dimension tables and publishes the result as a new folder,
+``<output>/data/batch_id=<n>/attempt=<unique>``, then appends one row
+(batch_id, folder) to the commit log ``<output>/commits``. The current result
+is the folder of the newest logged micro-batch. Nothing is overwritten or
+deleted: a micro-batch replayed after a failure writes a fresh attempt of the
+same result, and an attempt that stopped before its log row is never read.
+Older folders stay for the caller to expire.
 
 Scale note: the deduplication state holds every movement id seen. Use the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so that
@@ -17,8 +22,11 @@ state lives on local disk rather than executor heap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerworks import schema as S
@@ -33,6 +41,17 @@ def ledger_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
+COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("folder", T.StringType())])
+
+
+def _publish(result: DataFrame, output_path: str, batch_id: int) -> None:
+    base = output_path.rstrip("/")
+    folder = f"{base}/data/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    result.write.mode("errorifexists").parquet(folder)
+    entry = result.sparkSession.createDataFrame([(batch_id, folder)], COMMITS)
+    entry.coalesce(1).write.mode("append").parquet(f"{base}/commits")
+
+
 def _start(totals: DataFrame, publish, checkpoint: str, available_now: bool,
            name: str | None) -> StreamingQuery:
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
@@ -55,10 +74,10 @@ def start_stock_summary(movements: DataFrame, products: DataFrame, warehouses: D
     p = products.select("product_id", "product_code", "product_name")
     w = warehouses.select("warehouse_id", "warehouse_name")
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         summary = (batch.join(p, "product_id", "inner").join(w, "warehouse_id", "inner")
                    .select("product_code", "product_name", "warehouse_name", "current_stock"))
-        summary.write.mode("overwrite").parquet(output_path)
+        _publish(summary, output_path, batch_id)
 
     return _start(totals, publish, checkpoint, available_now, name)
 
@@ -76,15 +95,24 @@ def start_low_stock(movements: DataFrame, products: DataFrame, output_path: str,
               .agg(F.sum(mv.total_delta()).alias("total_stock")))
     p = products.select("product_id", "product_code", "product_name", "reorder_level")
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         listed = (p.join(batch, "product_id", "left")
                   .withColumn("total_stock", F.coalesce(F.col("total_stock"), F.lit(0).cast("long")))
                   .where(F.col("total_stock") < F.col("reorder_level"))
                   .select("product_code", "product_name", "reorder_level", "total_stock"))
-        listed.write.mode("overwrite").parquet(output_path)
+        _publish(listed, output_path, batch_id)
 
     return _start(totals, publish, checkpoint, available_now, name)
 
 
 def read_published(spark: SparkSession, output_path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(output_path)
+    """The current result: the folder of the newest logged micro-batch."""
+    try:
+        log = spark.read.schema(COMMITS).parquet(f"{output_path.rstrip('/')}/commits")
+    except Exception:
+        return spark.createDataFrame([], schema)
+    # One row per published micro-batch: a small log, not data.
+    newest = log.orderBy(F.col("batch_id").desc(), F.col("folder")).first()
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(newest["folder"])
