@@ -275,10 +275,7 @@ class LoadRegister:
         self.declared = S.STORED_TABLES[table]
 
     def _read(self, path: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return tables.read_or_empty(self.spark, path, schema)
 
     def accepted(self) -> DataFrame:
         schema = T.StructType([T.StructField("batch_id", T.LongType()),

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerworks.functions import movement as mv
 from ledgerworks.operators.dedup import distinct_movements
+from ledgerworks.sources import tables
 
 BALANCE_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()),
@@ -54,10 +55,7 @@ def _version_path(table_path: str, version: int) -> str:
 
 def merge_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged increments and the version each produced (empty before the first)."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_path))
-    except Exception:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    return tables.read_or_empty(spark, _log_path(table_path), LOG_SCHEMA)
 
 
 def _newest(spark: SparkSession, table_path: str):

@@ -7,6 +7,7 @@ columns it needs and type drift is caught before any work is done.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(table_path(root, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet data at ``path``, or an empty frame when nothing was written there yet.
+
+    Only a missing path counts as empty; any other failure (a type clash, an
+    unreadable file) is raised, so bookkeeping tables are never silently lost.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def movements(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stock_movements")
 

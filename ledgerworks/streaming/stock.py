@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerworks import schema as S
 from ledgerworks.functions import movement as mv
+from ledgerworks.sources import tables
 
 
 def ledger_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -107,10 +108,7 @@ def start_low_stock(movements: DataFrame, products: DataFrame, output_path: str,
 
 def read_published(spark: SparkSession, output_path: str, schema) -> DataFrame:
     """The current result: the folder of the newest logged micro-batch."""
-    try:
-        log = spark.read.schema(COMMITS).parquet(f"{output_path.rstrip('/')}/commits")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = tables.read_or_empty(spark, f"{output_path.rstrip('/')}/commits", COMMITS)
     # One row per published micro-batch: a small log, not data.
     newest = log.orderBy(F.col("batch_id").desc(), F.col("folder")).first()
     if newest is None:
