@@ -313,15 +313,15 @@ class LoadRegister:
         return max(mark, int(newer or 0))
 
     @staticmethod
-    def _batch_range(incoming: DataFrame) -> Column:
+    def batch_range(incoming: DataFrame) -> Column:
         lo, hi = incoming.agg(F.min("batch_id"), F.max("batch_id")).first()
         if lo is None:
             return F.lit(False)
         return F.col("batch_id").between(F.lit(lo), F.lit(hi))
 
-    def pending(self, incoming: DataFrame) -> DataFrame:
+    def pending(self, incoming: DataFrame, in_range: Column | None = None) -> DataFrame:
         """Lines of ``incoming`` not yet registered as accepted or quarantined."""
-        in_range = self._batch_range(incoming)
+        in_range = self.batch_range(incoming) if in_range is None else in_range
         seen = (self.accepted().where(in_range).select(*LINE)
                 .unionByName(self.quarantine().where(in_range).select(*LINE)))
         return incoming.join(seen, LINE, "left_anti")
@@ -353,10 +353,11 @@ class LoadRegister:
                                           self.published().schema)
         done.coalesce(1).write.mode("append").parquet(self.published_path)
 
-    def result(self, incoming: DataFrame) -> DataFrame:
+    def result(self, incoming: DataFrame, in_range: Column | None = None) -> DataFrame:
         """The registered rows of the lines in ``incoming``, as stored."""
+        in_range = self.batch_range(incoming) if in_range is None else in_range
         lines = incoming.select(*LINE).distinct()
-        return (self.accepted().where(self._batch_range(incoming)).join(lines, LINE, "left_semi")
+        return (self.accepted().where(in_range).join(lines, LINE, "left_semi")
                 .select(*self.declared.fieldNames()))
 
 
@@ -366,7 +367,8 @@ def _load(spark: SparkSession, root: str, table: str, id_column: str, incoming:
     registered rows are published, so it sees every stored key."""
     register = LoadRegister(spark, root, table)
     register.publish(id_column)
-    pending = register.pending(incoming)
+    in_range = register.batch_range(incoming)
+    pending = register.pending(incoming, in_range)
     checked = check(pending)
     violations = _explode(checked)
     accepted = accept(checked)
@@ -374,7 +376,7 @@ def _load(spark: SparkSession, root: str, table: str, id_column: str, incoming:
     numbered = number_rows(accepted, ARRIVAL, id_column, start)
     register.register(numbered, violations, uuid.uuid4().hex)
     register.publish(id_column)
-    return register.result(incoming)
+    return register.result(incoming, in_range)
 
 
 def load_movement_batch(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:

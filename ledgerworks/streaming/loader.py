@@ -33,7 +33,13 @@ def start_movement_loader(spark: SparkSession, root: str, lines: DataFrame, chec
                           available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Load every micro-batch of ``lines`` into the ledger under ``root``."""
     def load(batch: DataFrame, _batch_id: int) -> None:
-        loading.load_movement_batch(spark, root, batch)
+        # The micro-batch is read by several small jobs (range, register lookups,
+        # checks); keep it for their duration. It is bounded by the trigger size.
+        batch.persist()
+        try:
+            loading.load_movement_batch(spark, root, batch)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     if name:
