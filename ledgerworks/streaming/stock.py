@@ -15,9 +15,10 @@ deleted: a micro-batch replayed after a failure writes a fresh attempt of the
 same result, and an attempt that stopped before its log row is never read.
 Older folders stay for the caller to expire.
 
-Scale note: the deduplication state holds every movement id seen. Use the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so that
-state lives on local disk rather than executor heap.
+Scale note: the deduplication state holds every movement id seen. Sessions
+built with ``session.build_session`` use the RocksDB state store with
+changelog checkpointing, so that state lives on local disk rather than the
+executor heap and each micro-batch checkpoints only its changes.
 """
 
 from __future__ import annotations
