@@ -99,16 +99,20 @@ def stock_turnover(ledger: DataFrame, products: DataFrame, start="2026-01-01",
     d = distinct_movements(ledger.where(F.col("movement_date") <= F.lit(last)),
                            ["product_id", "movement_type", "quantity", "movement_date"])
     in_period = F.col("movement_date") >= F.lit(first)
-    weight = F.when(in_period, (F.datediff(F.lit(last), F.col("movement_date")) + 1) / F.lit(days)) \
-        .otherwise(F.lit(1.0))
+    # Unit-days each change is in effect: exact integers, summed as decimals so the
+    # result does not depend on the order of summation and cannot overflow.
+    days_in_effect = F.when(in_period, F.datediff(F.lit(last), F.col("movement_date")) + 1) \
+        .otherwise(F.lit(days))
+    unit_days = mv.balance_delta().cast("decimal(38,0)") * days_in_effect.cast("decimal(38,0)")
     totals = d.groupBy("product_id").agg(
         F.sum(F.when(in_period & mv.is_issue(), mv.qty64()).otherwise(F.lit(0))).alias("issued_units"),
-        F.sum(mv.balance_delta().cast("double") * weight).alias("avg_on_hand"))
+        F.sum(unit_days).alias("unit_days"))
     out = products.select("product_id", "product_code").join(totals, "product_id", "left")
     issued = F.coalesce(F.col("issued_units"), F.lit(0)).cast("long")
-    avg = F.coalesce(F.col("avg_on_hand"), F.lit(0.0))
+    exact = F.coalesce(F.col("unit_days"), F.lit(0).cast("decimal(38,0)"))
+    avg = exact.cast("double") / F.lit(float(days))
     return out.select("product_id", "product_code", issued.alias("issued_units"), avg.alias("avg_on_hand"),
-                      F.when(avg > 0, issued / avg).alias("turnover"))
+                      F.when(exact > 0, issued / avg).alias("turnover"))
 
 
 def abc_classification_job(spark: SparkSession, root: str) -> DataFrame:
@@ -134,13 +138,14 @@ t AS (SELECT product_id,
              SUM(CASE WHEN movement_date >= DATE '2026-01-01' AND movement_type = 'OUT'
                       THEN CAST(quantity AS BIGINT) ELSE 0 END) AS issued_units,
              SUM(CAST(CASE WHEN movement_type = 'IN' THEN quantity WHEN movement_type = 'OUT' THEN -quantity
-                           ELSE 0 END AS DOUBLE)
+                           ELSE 0 END AS DECIMAL(38,0))
                  * CASE WHEN movement_date >= DATE '2026-01-01'
-                        THEN (DATE '2026-12-31' - movement_date + 1) / 365.0 ELSE 1.0 END) AS avg_on_hand
+                        THEN DATE '2026-12-31' - movement_date + 1 ELSE 365 END) AS unit_days
       FROM m GROUP BY product_id)
 SELECT p.product_id, p.product_code, CAST(COALESCE(t.issued_units, 0) AS BIGINT) AS issued_units,
-       COALESCE(t.avg_on_hand, 0.0) AS avg_on_hand,
-       CASE WHEN COALESCE(t.avg_on_hand, 0.0) > 0 THEN COALESCE(t.issued_units, 0) / t.avg_on_hand END AS turnover
+       CAST(COALESCE(t.unit_days, 0) AS DOUBLE) / 365.0 AS avg_on_hand,
+       CASE WHEN COALESCE(t.unit_days, 0) > 0
+            THEN COALESCE(t.issued_units, 0) / (CAST(t.unit_days AS DOUBLE) / 365.0) END AS turnover
 FROM products p LEFT JOIN t ON t.product_id = p.product_id
 """
 
