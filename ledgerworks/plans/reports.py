@@ -66,12 +66,16 @@ def movement_history(ledger: DataFrame, products: DataFrame, warehouses: DataFra
     """Every movement of the product with ``product_code``, in stored warehouses.
 
     The code is bound as a value and compared binary; an unknown code gives an
-    empty result. Product codes are unique, so the matching product side holds
-    at most one row and is broadcast: the ledger is filtered map-side and only
+    empty result. The code is first resolved to its product id (codes are
+    unique, so one id at most comes back to the driver), and the ledger is
+    filtered by that literal id. The filter reaches the Parquet scan, so on a
+    ledger written clustered by product (``sources.tables.write_clustered_ledger``)
+    every file and row group that cannot hold the product is skipped, and only
     that product's rows reach the deduplicating shuffle and the sort.
     """
-    product = products.where(F.col("product_code") == F.lit(product_code)).select("product_id")
-    rows = ledger.join(F.broadcast(product), "product_id", "left_semi")
+    match = products.where(F.col("product_code") == F.lit(product_code))
+    ids = [int(r[0]) for r in match.select("product_id").distinct().collect()]
+    rows = ledger.where(F.col("product_id").isin(ids) if ids else F.lit(False))
     rows = distinct_movements(rows, ["warehouse_id", "movement_date", "movement_type",
                                      "quantity", "reference_note"])
     return _history(rows, warehouses)

@@ -68,6 +68,25 @@ def create_ledger_tables(spark: SparkSession, root: str) -> None:
          .parquet(table_path(root, name)))
 
 
+LEDGER_CLUSTERING = ["product_id", "movement_date", "movement_id"]
+
+
+def write_clustered_ledger(ledger: DataFrame, path: str, files: int | None = None) -> None:
+    """Write ``ledger`` to a new folder, sorted by product, date and id across its files.
+
+    Files are range-partitioned on (product_id, movement_date, movement_id)
+    and sorted inside, so each file and row group covers a narrow product
+    range and a lookup by product id skips the rest through Parquet
+    statistics. Date and id in the range keys let a hot product spread over
+    many files instead of filling one. ``files`` defaults to the session's
+    shuffle partition count.
+    """
+    spark = ledger.sparkSession
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (ledger.repartitionByRange(n, *LEDGER_CLUSTERING).sortWithinPartitions(*LEDGER_CLUSTERING)
+     .write.mode("errorifexists").parquet(path))
+
+
 def verify_schema(spark: SparkSession, path: str, table: str, declared,
                   optional: tuple[str, ...] = ()) -> None:
     """Fail, naming table and column, when stored files disagree with ``declared``.

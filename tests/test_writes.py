@@ -134,6 +134,27 @@ def test_create_tables_then_load_from_empty(spark, tmp_path):
     assert got == [(1, "Central Warehouse"), (2, "North Hub")]
 
 
+def test_clustered_ledger_spreads_a_hot_product_and_serves_lookups(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    m, p, w = tables.movements(spark, root), tables.products(spark, root), tables.warehouses(spark, root)
+    path = str(tmp_path / "clustered")
+    tables.write_clustered_ledger(m, path, files=40)  # about 125 rows a file; the hot product has ~500
+    clustered = spark.read.schema(S.STOCK_MOVEMENTS).parquet(path)
+    assert sorted(rows(clustered)) == sorted(rows(m))
+    spans = sorted((r[0], r[1]) for r in clustered.groupBy(F.input_file_name())
+                   .agg(F.min("product_id"), F.max("product_id")).select("min(product_id)", "max(product_id)")
+                   .collect())
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    hot_files = clustered.where("product_id = 1").select(F.input_file_name()).distinct().count()
+    assert hot_files >= 2
+    code = p.where("product_id = 1").first()["product_code"]
+    history = reports.movement_history(clustered, p, w, code)
+    assert rows(history) == rows(reports.movement_history(m, p, w, code))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(product_id), In(product_id, [1])]" in plan \
+        or "EqualTo(product_id,1)" in plan
+
+
 def test_read_ledger_tables_refuses_wrong_column_type(spark, seed, tmp_path):
     m, p, w = seed
     root = str(tmp_path / "ledger")
