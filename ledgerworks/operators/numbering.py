@@ -41,3 +41,25 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], id_column: str,
     numbered = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part", "inner")
     ids = F.lit(int(start)).cast("long") + F.col("_offset") + within + F.lit(1)
     return numbered.withColumn(id_column, ids.cast("long")).drop("_pos", "_part", "_offset")
+
+
+def running_totals(df: DataFrame, order: Sequence[str | Column], value: str,
+                   total_column: str) -> DataFrame:
+    """Add ``total_column``, the sum of ``value`` over all rows before each row in ``order``.
+
+    Works like ``number_rows``: each task sums its own range partition, and the totals of
+    the earlier partitions are added from a table with one row per partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    order = list(order)
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_pos", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_part", F.shiftright("_pos", _ROW_BITS)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.sum(value).alias("_sum"))
+               .select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
+    earlier = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    return (ranged.withColumn("_within", within).join(F.broadcast(offsets), "_part")
+            .withColumn(total_column, F.col("_offset") + F.col("_within"))
+            .drop("_pos", "_part", "_offset", "_within"))
