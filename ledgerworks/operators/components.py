@@ -1,14 +1,11 @@
-"""Connected components of a bipartite graph (items linked through shared groups).
-
-Items are linked when some group names both. Emitting every pair of items in a
-group would be quadratic in the group's size, so the graph is kept bipartite:
-one edge per (group, item). Labels are minimum item ids propagated in
-alternating steps, item -> group (min over the group's items) and group -> item
-(min over the item's groups), each a grouped aggregate that partial
-aggregation keeps cheap even for hot groups or items. After each round labels
-are shortcut (an item takes the label of its label), which collapses long
-chains in few rounds. Labels are checkpointed every round so lineage stays
-short, and the loop ends when no label changes (one count per round).
+"""Connected components of large graphs, given as links between ids.
+
+Two steps alternate until nothing changes. The large star links every node above ``u`` to
+the smallest neighbour of ``u``; the small star links the nodes below. Both keep the graph
+connected and never add links, and the rounds grow with the logarithm of the longest chain,
+whatever the order of its ids. Each step is a grouped minimum, which partial aggregation
+keeps cheap for hot nodes, and a join. Links are checkpointed every round, so lineage stays
+short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -18,30 +15,42 @@ from pyspark.sql import functions as F
 
 from ledgerworks.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
 
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``id, component_id`` (smallest id reachable) for every id in a link.
+
+    Links have no direction and may repeat; one with a null end counts for nothing, one from
+    an id to itself only names the id.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    named = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
+    alone = named.where("hi = lo").select("hi", "lo")
+    stars, before = named.where("hi > lo"), None
+    while True:
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+        both = stars.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            stars.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        below = large.join(lowest, "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        stars = below.unionByName(lowest.select("hi", F.col("m").alias("lo"))).distinct().checkpoint()
+    roots = stars.select(F.col("lo").alias("hi"), "lo").distinct()
+    return (stars.unionByName(roots).unionByName(alone).groupBy(F.col("hi").alias("id"))
+            .agg(F.min("lo").alias("component_id")))
+
+
+def bipartite_components(edges: DataFrame, group_col: str, item_col: str) -> DataFrame:
+    """``item, component_id`` (smallest item id of its component) for every item in ``edges``.
 
-def bipartite_components(edges: DataFrame, group_col: str, item_col: str,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``item, component_id`` (smallest item id of its component) for every item in ``edges``."""
-    ensure_checkpoint_dir(edges.sparkSession)
+    Items are linked when some group names both. Each item is linked to the smallest item of
+    its group, so a group adds one link per item and not one per pair.
+    """
     e = (edges.select(F.col(group_col).alias("g"), F.col(item_col).alias("item"))
-         .where(F.col("g").isNotNull() & F.col("item").isNotNull())
-         .distinct().checkpoint())
-    labels = e.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = (e.join(labels, "item").groupBy("g").agg(F.min("label").alias("glabel")))
-        pulled = (e.join(group_label, "g").groupBy("item").agg(F.min("glabel").alias("pulled")))
-        step = (labels.join(pulled, "item", "left")
-                .select("item", F.least("label", F.coalesce("pulled", "label")).alias("label")))
-        # Shortcut: take the label of the label (it is never larger).
-        hop = step.select(F.col("item").alias("label"), F.col("label").alias("hop"))
-        new = (step.join(hop, "label", "left")
-               .select("item", F.least("label", F.coalesce("hop", "label")).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "item")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.select(F.col("item").alias(item_col), F.col("label").alias("component_id"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+         .where(F.col("g").isNotNull() & F.col("item").isNotNull()).distinct())
+    links = e.join(e.groupBy("g").agg(F.min("item").alias("first")), "g")
+    return connected_components(links, "item", "first").withColumnRenamed("id", item_col)
