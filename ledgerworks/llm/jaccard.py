@@ -7,20 +7,24 @@ bands, each with its own number of parts; a set also signs in the band of the la
 can be similar to. No similar pair can be missed.
 
 Signatures travel packed by hash bucket, and only groups of documents that share one leave
-the bucket. Equal sets are one document there. In each group everything is first compared
-with the smallest id; then pairs still in different components are compared exactly, so a
-large group of near copies costs about one comparison per document.
+the bucket. Equal sets are one document there. Similar sets even share many signatures, at
+least ``need`` of them. So a document with fewer drops out, and the others can leave their
+largest groups up to that number: the smallest group of a similar pair always keeps both. That
+removes documents that merely have a common passage. In each group everything is first compared
+with a few members; then pairs still in different components are compared, so a large group of
+near copies costs a few comparisons per document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerworks.llm.shingles import mix, shingle_sets
 from ledgerworks.operators.components import connected_components
@@ -28,6 +32,9 @@ from ledgerworks.session import ensure_checkpoint_dir, scratch_folder
 
 #: Text bytes whose signatures one bucket holds.
 BUCKET_BYTES = 32 << 20
+#: Members of a group that all others are compared with first.
+PARTNERS = 8
+SKETCH = [f"s{i}" for i in range(16)]
 _BAND_RATIO = 1.6
 
 
@@ -49,24 +56,26 @@ class SignatureScheme:
         parts = 1 if bound == 0 else int(1.25 * (bound + 1)) + 1
         return top, parts, 4 if top <= 64 else 2 if top <= 256 else 1
 
-    def signatures(self, hashes: np.ndarray) -> np.ndarray:
-        """64-bit signatures of a sorted set of hashes."""
+    def signatures(self, hashes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """For each band of a sorted set of hashes: the band, the least number of signatures that
+        any similar set shares there, and the 64-bit signatures."""
         size, out = len(hashes), []
-        for top, parts, times in {self.band(size), self.band(size * 100 // self.percent)}:
+        for top, parts, times in sorted({self.band(size), self.band(size * 100 // self.percent)}):
             bound = int((size + min(size * 100 // self.percent, top)) * self.apart + 1e-9)
             cuts = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
-            made, safe = [], False
+            made, need = [], 0
             for t in range(times):
                 x = hashes if t == 0 else np.sort(mix(hashes + np.uint64(t)))
                 ends = np.concatenate(([0], np.searchsorted(x, cuts), [size]))
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(x), dtype=np.uint64)))
                 sums = total[ends[1:]] - total[ends[:-1]]
                 filled = ends[1:] > ends[:-1]
-                safe |= bool(filled.sum() > bound)
+                # Each element that only one of the sets has spoils one part at most.
+                need += max(0, int(filled.sum()) - bound)
                 made.append((mix(sums + np.arange(parts, dtype=np.uint64) + np.uint64((top * 8 + t) << 32)), filled))
             # Empty parts are signatures only for the few sets with too many of them.
-            out += [s[filled] if safe else s for s, filled in made]
-        return np.concatenate(out)
+            out.append((top, max(need, 1), np.concatenate([s[filled] if need else s for s, filled in made])))
+        return out
 
 
 def _digest(hashes: np.ndarray) -> int:
@@ -86,30 +95,31 @@ def _describe(docs: DataFrame, kind: str) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str) -> DataFrame:
-    """``group_id, doc_id, size``: groups of documents with different sets that share a signature."""
+    """``group_id, doc_id, size``: groups of different sets, two of them at least for every similar pair."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch["text"])
-            ids = np.array(batch["doc_id"].to_pylist(), dtype=np.int64)
-            own = [scheme.signatures(x) if len(x) else x for x in sets]
-            signed = np.concatenate([*own, np.zeros(0, np.uint64)])
-            doc = np.repeat(np.arange(len(own)), [len(x) for x in own])
+            bands = [(i, *band) for i, x in enumerate(sets) if len(x) for band in scheme.signatures(x)]
+            signed = np.concatenate([*[b[3] for b in bands], np.zeros(0, np.uint64)])
+            owner = np.repeat(np.arange(len(bands)), [len(b[3]) for b in bands])
             bucket = (signed % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            sizes = np.array([len(x) for x in sets], np.int32)
-            digests = np.array([_digest(x) for x in sets], np.int64)
+            of = np.array([b[0] for b in bands], np.int64)
+            about = [np.array(batch["doc_id"].to_pylist(), np.int64)[of],
+                     np.array([_digest(x) for x in sets], np.int64)[of],
+                     np.array([(len(sets[b[0]]), b[1], b[2]) for b in bands], np.int64).reshape(-1, 3)]
             rows = []
             for i, (a, b) in enumerate(zip(ends, ends[1:])):
                 if a < b:
                     high = signed[order[a:b]] >> np.uint64(24)
-                    who, counts = np.unique(doc[order[a:b]], return_counts=True)
+                    who, counts = np.unique(owner[order[a:b]], return_counts=True)
                     rows.append((i, (high >> np.uint64(8)).astype(np.uint32).tobytes(),
-                                 high.astype(np.uint8).tobytes(), ids[who].tobytes(), digests[who].tobytes(),
-                                 sizes[who].tobytes(), counts.astype(np.int32).tobytes()))
+                                 high.astype(np.uint8).tobytes(), *[x[who].tobytes() for x in about],
+                                 counts.astype(np.int32).tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))], names)
@@ -122,28 +132,61 @@ def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str) -> DataFram
         same = key[order][1:] == key[order][:-1]
         order = order[np.append(same, False) | np.insert(same, 0, False)] if len(key) else order
         who = np.repeat(np.arange(len(counts)), counts)[order]
-        key, ids = key[order], read("ids", np.int64)[who]
-        digest, sizes = read("digests", np.int64)[who], read("sizes", np.int32)[who]
+        key, ids, digest = key[order], read("ids", np.int64)[who], read("digests", np.int64)[who]
         order = np.lexsort((ids, digest, key))
-        key, ids, digest, sizes = key[order], ids[order], digest[order], sizes[order]
+        key, ids, digest, who = key[order], ids[order], digest[order], who[order]
         first = np.ones(len(key), bool)
         first[1:] = (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])
-        key, ids, sizes = key[first], ids[first], sizes[first]
+        key, ids, who = key[first], ids[first], who[first]
         starts = np.flatnonzero(np.insert(key[1:] != key[:-1], 0, True)) if len(key) else np.zeros(0, np.int64)
         members = np.diff(np.append(starts, len(key)))
         # Most signatures of a near copy are shared with the same documents: name the group by its members.
         name = np.add.reduceat(mix(ids.astype(np.uint64)), starts) if len(key) else np.zeros(0, np.uint64)
-        chosen = np.zeros(len(starts), bool)
-        chosen[np.unique(name, return_index=True)[1]] = True
-        keep = np.repeat(chosen & (members > 1), members)
-        return pa.table({"group_id": pa.array(np.repeat(name, members)[keep].astype(np.int64)),
-                         "doc_id": pa.array(ids[keep]), "size": pa.array(sizes[keep])})
-
-    names = ["bucket", "high", "low", "ids", "digests", "sizes", "counts"]
+        _, chosen, weight = np.unique(name, return_index=True, return_counts=True)
+        weights = np.zeros(len(starts), np.int64)
+        weights[chosen] = weight
+        weights = np.repeat(weights * (members > 1), members)
+        keep = weights > 0
+        size, band, need = read("traits", np.int64).reshape(-1, 3)[who[keep]].T
+        columns = [np.repeat(name, members)[keep].astype(np.int64), ids[keep], size, band, need,
+                   np.repeat(members, members)[keep], weights[keep]]
+        return pa.table([pa.array(np.ascontiguousarray(c)) for c in columns], shared)
+
+    names = ["bucket", "high", "low", "ids", "digests", "traits", "counts"]
+    shared = ["group_id", "doc_id", "size", "band", "need", "members", "weight"]
     packed = docs.select("doc_id", "text").mapInArrow(
         sign, "bucket long, " + ", ".join(f"{n} binary" for n in names[1:]))
-    return (packed.groupBy("bucket").applyInArrow(match, "group_id long, doc_id long, size int")
-            .distinct().select("group_id", F.col("doc_id").cast(kind), "size"))
+    found = (packed.groupBy("bucket").applyInArrow(match, ", ".join(f"{n} long" for n in shared))
+             .groupBy(*shared[:-1]).agg(F.sum("weight").alias("weight")))
+    largest = (Window.partitionBy("doc_id", "band").orderBy(F.desc("members"), "group_id")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    return (found.withColumn("left", F.sum("weight").over(largest)).where("left >= need")
+            .select("group_id", F.col("doc_id").cast(kind), F.col("size").cast("int")).distinct())
+
+
+def _with_sketch(docs: DataFrame) -> DataFrame:
+    """``docs`` plus, bit by bit in SKETCH columns, whether an odd number of elements falls on it."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.zeros((batch.num_rows, len(SKETCH)), np.int64)
+            for row, hashes in zip(bits, shingle_sets(batch["text"])):
+                odd = np.bincount((hashes >> np.uint64(54)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+                row[:] = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c) for c in np.ascontiguousarray(bits.T)]],
+                                             [*batch.schema.names, *SKETCH])
+
+    fields = [*docs.schema.fields, *T.StructType.fromDDL(", ".join(f"{c} long" for c in SKETCH)).fields]
+    return docs.mapInArrow(sketch, T.StructType(fields))
+
+
+def _may_be_similar(scheme: SignatureScheme) -> Column:
+    """Between rows ``one`` and ``two``: no proof that too many elements are in one set only.
+
+    Every such element flips one bit, so the sketches differ in that many bits at most.
+    """
+    flipped = reduce(Column.__add__, [F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"two.{c}"))) for c in SKETCH])
+    total = F.col("one.size") + F.col("two.size")
+    return flipped * (100 + scheme.percent) <= total * (100 - scheme.percent)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -173,26 +216,32 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     ensure_checkpoint_dir(spark)
     described = _describe(docs, kind).checkpoint()
-    groups = _candidates(docs, SignatureScheme(percent), kind).checkpoint()
+    scheme = SignatureScheme(percent)
+    groups = _candidates(docs, scheme, kind).checkpoint()
     path = scratch_folder(spark, "candidate-texts")
-    docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").write.option("compression", "zstd").parquet(path)
+    (_with_sketch(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"))
+     .write.option("compression", "zstd").parquet(path))
     texts = spark.read.parquet(path)
-
-    first = groups.groupBy("group_id").agg(F.min("doc_id").alias("a"))
-    nearest = (groups.join(first, "group_id").where("a < doc_id")
-               .groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).select("a", "b"))
-    links = _similar(nearest, texts, percent).checkpoint()
+    members = groups.join(texts.select("doc_id", *SKETCH), "doc_id")
+    pair = [F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")]
+    same_group = F.col("one.group_id") == F.col("two.group_id")
+
+    # The order by hash is the same in all groups, so overlapping groups mostly agree on their partners.
+    by_hash = Window.partitionBy("group_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+    partners = groups.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= PARTNERS)
+    partners = partners.select("group_id", "doc_id").join(members, ["group_id", "doc_id"])
+    first = (members.alias("one")
+             .join(partners.alias("two"), same_group & (F.col("one.doc_id") != F.col("two.doc_id")) & _may_be_similar(scheme))
+             .select(*pair).distinct())
+    links = _similar(first, texts, percent).checkpoint()
     known = connected_components(links, "a", "b").select(F.col("id").alias("doc_id"), "component_id")
-    member = (groups.join(known, "doc_id", "left")
-              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    member = groups.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     mixed = member.groupBy("group_id").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
-    member = member.join(mixed.where("x < y").select("group_id"), "group_id").checkpoint()
-    one, two = member.alias("one"), member.alias("two")
-    rest = (one.join(two, "group_id")
-            .where("one.doc_id < two.doc_id and one.component_id != two.component_id")
-            .where(100 * F.least("one.size", "two.size") >= percent * F.greatest("one.size", "two.size"))
-            .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct()
-            .join(nearest, ["a", "b"], "left_anti"))
+    member = (member.join(mixed.where("x < y").select("group_id"), "group_id")
+              .join(texts.select("doc_id", *SKETCH), "doc_id"))
+    apart = (F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component_id") != F.col("two.component_id"))
+    rest = (member.alias("one").join(member.alias("two"), same_group & apart & _may_be_similar(scheme))
+            .select(*pair).distinct())
     equal = (described.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("a"))
              .join(described, ["n_shingles", "digest"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")))
     links = links.unionByName(_similar(rest, texts, percent)).unionByName(equal)
