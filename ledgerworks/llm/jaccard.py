@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerworks.llm.batches import by_text_size
 from ledgerworks.llm.shingles import mix, shingle_sets
 from ledgerworks.operators.components import connected_components
 from ledgerworks.session import ensure_checkpoint_dir, scratch_folder
@@ -85,7 +86,7 @@ def _digest(hashes: np.ndarray) -> int:
 def _describe(docs: DataFrame, kind: str) -> DataFrame:
     """``doc_id, n_shingles`` and a digest by which equal sets are known."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches):
             sets = shingle_sets(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(x) for x in sets], pa.int64()),
@@ -100,7 +101,7 @@ def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str) -> DataFram
     buckets = int(size // BUCKET_BYTES) + 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches):
             sets = shingle_sets(batch["text"])
             bands = [(i, *band) for i, x in enumerate(sets) if len(x) for band in scheme.signatures(x)]
             signed = np.concatenate([*[b[3] for b in bands], np.zeros(0, np.uint64)])
@@ -167,7 +168,7 @@ def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str) -> DataFram
 def _with_sketch(docs: DataFrame) -> DataFrame:
     """``docs`` plus, bit by bit in SKETCH columns, whether an odd number of elements falls on it."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches):
             bits = np.zeros((batch.num_rows, len(SKETCH)), np.int64)
             for row, hashes in zip(bits, shingle_sets(batch["text"])):
                 odd = np.bincount((hashes >> np.uint64(54)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
@@ -192,7 +193,7 @@ def _may_be_similar(scheme: SignatureScheme) -> Column:
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets reach the similarity, compared element by element."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches, "text_a"):
             keep = []
             for x, y in zip(shingle_sets(batch["text_a"]), shingle_sets(batch["text_b"])):
                 common = len(np.intersect1d(x, y, assume_unique=True))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerworks.llm.batches import by_text_size
 from ledgerworks.llm.curves import with_curve_key
 from ledgerworks.llm.tokens import default_ranks, encode_texts, load_encoding, load_ranks
 from ledgerworks.operators.numbering import running_totals
@@ -26,13 +27,15 @@ SEQUENCE_TOKENS = 1024
 _HASHED = 4096
 _AXES = ["x0", "x1", "x2"]
 _CURVE_BITS = 8
+# Texts encoded together; more of them share more words, but take more memory.
+_TEXT_BYTES = 12 << 20
 def tokenize(docs: DataFrame, ranks: str, end: int = 0) -> DataFrame:
     """``doc_id``, its token ids with ``end`` after them, their count, and the projected vector."""
     width = 2 if max(end, max(load_ranks(ranks).values())) < 1 << 16 else 4
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         axes = np.random.default_rng(11).standard_normal((_HASHED, len(_AXES)))
-        for batch in batches:
+        for batch in by_text_size(batches, limit=_TEXT_BYTES):
             coded = encode_texts(batch["text"], load_encoding(ranks))
             values, at = coded.values.to_numpy(), coded.offsets.to_numpy()
             ids = [np.append(values[a:b], end).astype(f"<u{width}") for a, b in zip(at, at[1:])]
@@ -66,7 +69,7 @@ def pack(docs: DataFrame, ranks: str, length: int = SEQUENCE_TOKENS, end: int =
                             ["curve", "row"], "n_tokens", "place").select("row", "place")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches, "ids", _TEXT_BYTES):
             rows = []
             for doc_id, data, width, place in zip(*[batch[c].to_pylist() for c in ("doc_id", "ids", "width", "place")]):
                 ids = np.frombuffer(data, f"<u{width}").astype("<u4")
