@@ -16,19 +16,30 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerworks.llm.batches import by_text_size
 from ledgerworks.llm.tokens import (default_ranks, encode_words, ids_of_texts, load_encoding, load_ranks,
                                     split_words)
 
 #: Text bytes in a block; the memory of one task follows it.
 BLOCK_BYTES = 16 << 20
+_DECODED_IDS = 1 << 20
 # A byte that UTF-8 never uses, between the words of a list.
 _SEPARATOR = b"\xff"
 
 
+def _packed(data: bytes) -> bytes:
+    return zstandard.compress(data)
+
+
+def _unpacked(data: pa.Scalar) -> bytes:
+    return zstandard.decompress(data.as_py())
+
+
 def _word_order(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash bucket of each word, and an order by bucket and word that depends on nothing else."""
     bucket = np.fromiter((zlib.crc32(w) % buckets for w in words.to_pylist()), np.int64, len(words))
@@ -51,29 +62,29 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
         bucket, order = _word_order(words, blocks)
         words = words.take(pa.array(order)).to_pylist()
         ends = np.searchsorted(bucket[order], np.arange(blocks + 1))
-        rows = [(i, _SEPARATOR.join(words[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        rows = [(i, _packed(_SEPARATOR.join(words[a:b]))) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
         return pa.table({"block": pa.array([group["block"][0].as_py()] * len(rows), pa.int64()),
                          "bucket": pa.array([i for i, _ in rows], pa.int64()),
                          "words": pa.array([x for _, x in rows], pa.binary())})
 
     def encode(group: pa.Table) -> pa.Table:
-        words = pc.split_pattern(group["words"].combine_chunks(), _SEPARATOR)
+        words = pc.split_pattern(pa.array(map(_unpacked, group["words"]), pa.binary()), _SEPARATOR)
         coded = words.flatten().dictionary_encode()
         ids = encode_words(coded.dictionary, load_encoding(ranks)).take(coded.indices)
         sizes, at, values = pc.list_value_length(ids).to_numpy(), ids.offsets.to_numpy(), ids.values.to_numpy()
         ends = words.offsets.to_numpy()
         return pa.table({
             "block": group["block"], "bucket": group["bucket"],
-            "sizes": pa.array([sizes[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
-            "ids": pa.array([values[at[a]:at[b]].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
+            "sizes": pa.array([_packed(sizes[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.binary()),
+            "ids": pa.array([_packed(values[at[a]:at[b]].tobytes()) for a, b in zip(ends, ends[1:])], pa.binary())})
 
     def assemble(group: pa.Table, answers: pa.Table) -> pa.Table:
         words = split_words(group["text"].combine_chunks())
         coded = words.flatten().dictionary_encode()
         order = _word_order(coded.dictionary, blocks)[1]
         answers = answers.sort_by("bucket")
-        sizes = np.frombuffer(b"".join(answers["sizes"].to_pylist()), np.int32)
-        ids = np.frombuffer(b"".join(answers["ids"].to_pylist()), np.int32)
+        sizes = np.frombuffer(b"".join(map(_unpacked, answers["sizes"])), np.int32)
+        ids = np.frombuffer(b"".join(map(_unpacked, answers["ids"])), np.int32)
         sent = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(ids))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
@@ -92,7 +103,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = load_ranks(ranks)
         tokens = pa.array(sorted(table, key=table.get), pa.binary())
-        for batch in batches:
+        for batch in by_text_size(batches, "ids", _DECODED_IDS):
             ids = pc.fill_null(batch["ids"], pa.scalar([], pa.list_(pa.int32())))
             pieces = pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py()),
                                               tokens.take(ids.flatten()))
