@@ -19,10 +19,10 @@ def strip_white_space(column: str) -> Column:
 
 
 def order_number(column: str = "reference_note") -> Column:
-    """The order number named by a note, or null when the note names none."""
+    """The order number named by a note, or null when it names none or one beyond 64 bits."""
     trimmed = strip_white_space(column)
     digits = F.regexp_extract(trimmed, ORDER_REFERENCE, 1)
-    return F.when(trimmed.rlike(ORDER_REFERENCE), digits.cast("decimal(38,0)").cast("long"))
+    return F.when(trimmed.rlike(ORDER_REFERENCE), digits.try_cast("bigint"))
 
 
 def normalized_name(column: str = "product_name") -> Column:

@@ -185,9 +185,10 @@ SELECT warehouse_name, rank, product_id, movements FROM (
 
 def order_reference_totals(ledger: DataFrame) -> DataFrame:
     """Per customer order named in issue notes: lines, distinct products and units."""
-    d = distinct_movements(ledger, ["product_id", "movement_type", "quantity", "reference_note"])
-    issues = d.where(mv.is_issue()).withColumn("order_no", tx.order_number("reference_note"))
-    return (issues.where(F.col("order_no").isNotNull())
+    # Notes are reduced to order numbers, and other rows dropped, before copies are removed.
+    named = (ledger.where(mv.is_issue()).withColumn("order_no", tx.order_number("reference_note"))
+             .where(F.col("order_no").isNotNull()))
+    return (distinct_movements(named, ["product_id", "quantity", "order_no"])
             .groupBy("order_no")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.countDistinct("product_id").alias("products"),

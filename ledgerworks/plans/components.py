@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from ledgerworks.functions import movement as mv
 from ledgerworks.functions.text import order_number
 from ledgerworks.operators.components import bipartite_components
-from ledgerworks.operators.dedup import distinct_movements
 from ledgerworks.plans.common import Ledger
 
 
 def order_issue_edges(ledger: DataFrame) -> DataFrame:
     """Distinct (order_no, product_id) of exact issues whose note names an order."""
-    d = distinct_movements(ledger, ["product_id", "movement_type", "reference_note"])
-    return (d.where(mv.is_issue())
+    return (ledger.where(mv.is_issue())
             .select(order_number().alias("order_no"), "product_id")
             .where(F.col("order_no").isNotNull()).distinct())
 

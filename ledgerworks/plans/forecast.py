@@ -1,92 +1,69 @@
 """Forecast daily issued units per product for the weeks after a reporting day.
 
-Issues are intermittent: most products see an issue only every few weeks, so
-a day-by-day or weekday pattern is mostly noise. The model is the mean daily
-rate of the last ``history_weeks`` weeks up to ``as_of`` (days without issues
-count as zero), the usual point forecast for intermittent demand. Each issue is
-first capped at its product's robust upper bound (median plus
-``cap_score`` robust standard deviations of the product's issue quantities in
-the window), so a mistyped quantity near 2^31 cannot dominate a forecast.
-
-The ledger window is read once and reduced to counts per product and
-quantity before anything is ordered or joined. Movements dated after ``as_of`` are not history.
+Issues are intermittent: most products see an issue only every few weeks, so a
+day-by-day or weekday pattern is mostly noise. The forecast is how often the product
+is issued per day, times its typical issue. Every issue up to ``as_of`` counts; its
+weight halves with every ``half_life`` days of age. The typical issue is the mean of the
+quartiles, which a mistyped quantity near 2^31 hardly moves. Later movements are not history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.functions import movement as mv
 from ledgerworks.operators.dedup import distinct_movements
 from ledgerworks.plans.common import Ledger
 
-HISTORY_WEEKS = 52
+HALF_LIFE_DAYS = 180
 HORIZON_DAYS = 28
-CAP_SCORE = 5.0
-IQR_TO_SIGMA = 1.349
 
 
 def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def issues_between(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Distinct exact issues dated in [first, last]."""
-    window = ledger.where((F.col("movement_date") >= F.lit(first)) & (F.col("movement_date") <= F.lit(last)))
-    d = distinct_movements(window, ["product_id", "movement_type", "quantity", "movement_date"])
-    return d.where(mv.is_issue())
+def issues_until(ledger: DataFrame, last: dt.date) -> DataFrame:
+    """Distinct exact issues dated up to ``last``."""
+    past = ledger.where(mv.is_issue() & (F.col("movement_date") <= F.lit(last)))
+    return distinct_movements(past, ["product_id", "quantity", "movement_date"])
 
 
 def daily_issues(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """``product_id, movement_date, units``: exact issues per product and day in [first, last]."""
-    return (issues_between(ledger, first, last).groupBy("product_id", "movement_date")
+    return (issues_until(ledger, last).where(F.col("movement_date") >= F.lit(first)).groupBy("product_id", "movement_date")
             .agg(F.sum(mv.qty64()).alias("units")))
 
 
-def issue_rates(ledger: DataFrame, as_of, history_weeks: int = HISTORY_WEEKS,
-                cap_score: float = CAP_SCORE) -> DataFrame:
-    """``product_id, history_units, daily_rate`` over the window ending on ``as_of``.
+def issue_rates(ledger: DataFrame, as_of, half_life: int = HALF_LIFE_DAYS) -> DataFrame:
+    """``product_id, history_units, daily_rate`` from all issues up to ``as_of``.
 
-    The issues are reduced once to counts per (product, quantity): a small
-    table, since a product has few distinct quantities however often it moves.
-    The product's quartiles (exact, by cumulative counts), its cap and the
-    capped sum all come from windows and an aggregate over that one table,
-    partitioned once by product.
+    One grouped aggregate over the ledger; the exact quartiles keep a count per distinct
+    quantity of a product, so a hot product shrinks in every task.
     """
-    end = _day(as_of)
-    days = 7 * history_weeks
-    issues = issues_between(ledger, end - dt.timedelta(days=days - 1), end)
-    counts = issues.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_n"))
-    product = Window.partitionBy("product_id")
-    running = product.orderBy("quantity").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select("*", F.sum("_n").over(running).alias("_cum"),
-                           F.sum("_n").over(product).alias("_total"))
-
-    def quartile(p: float):
-        return F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_total"), F.col("quantity"))).over(product)
-
-    q1, q2, q3 = quartile(0.25), quartile(0.5), quartile(0.75)
-    cap = q2 + F.lit(cap_score) * F.greatest((q3 - q1) / F.lit(IQR_TO_SIGMA), F.lit(1.0))
-    capped = ranked.select("product_id", (F.least(F.col("quantity").cast("double"), cap)
-                                          * F.col("_n")).alias("_units"))
-    return (capped.groupBy("product_id").agg(F.sum("_units").alias("history_units"))
-            .withColumn("daily_rate", F.col("history_units") / F.lit(days)))
+    decay = 2.0 ** (-1.0 / half_life)
+    issues = issues_until(ledger, _day(as_of))
+    age = F.datediff(F.lit(_day(as_of)), F.col("movement_date"))
+    often = F.sum(F.pow(F.lit(decay), age)) * (1 - decay)
+    quartiles = F.percentile("quantity", [0.25, 0.5, 0.75])
+    typical = F.greatest((quartiles[0] + quartiles[1] + quartiles[2]) / 3, F.lit(0.0))
+    return issues.groupBy("product_id").agg(F.sum(mv.qty64()).alias("history_units"),
+                                            (often * typical).alias("daily_rate"))
 
 
 def issue_demand_forecast(ledger: DataFrame, products: DataFrame, as_of="2026-12-31",
-                          history_weeks: int = HISTORY_WEEKS,
                           horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Per stored product with issues in the history window, one row per future day."""
+    """One row per stored product and future day; 0 units for a product never issued."""
     end = _day(as_of)
-    rates = issue_rates(ledger, end, history_weeks)
     future = F.explode(F.sequence(F.lit(end + dt.timedelta(days=1)),
                                   F.lit(end + dt.timedelta(days=horizon_days))))
-    return (rates.join(products.select("product_id", "product_code"), "product_id")
+    return (products.select("product_id", "product_code").join(issue_rates(ledger, end), "product_id", "left")
             .select("product_id", "product_code", future.alias("forecast_date"),
-                    F.col("daily_rate").alias("forecast_units"), "history_units"))
+                    F.coalesce("daily_rate", F.lit(0.0)).alias("forecast_units"),
+                    F.coalesce("history_units", F.lit(0)).alias("history_units")))
 
 
 def issue_demand_forecast_job(spark: SparkSession, root: str, as_of="2026-12-31") -> DataFrame:

@@ -146,17 +146,19 @@ FROM ev WHERE is_start
 """
 
 
-def backdated_entries(ledger: DataFrame, days: int = 30) -> DataFrame:
+def backdated_entries(ledger: DataFrame, days: int = 30, as_of="2026-12-31") -> DataFrame:
     """Movements dated more than ``days`` before the latest date appended earlier.
 
     ``prior_max_date`` is the running maximum of movement_date over all
-    movements with a smaller id, computed by a chunked scan over the whole
+    movements with a smaller id and a date up to ``as_of``: a post-dated entry
+    makes no later one backdated. It is computed by a chunked scan over the whole
     ledger in id order (no single-task window).
     """
-    rows = ledger.select("movement_id", "movement_date",
+    entered = F.when(F.col("movement_date") <= F.lit(str(as_of)).cast("date"), F.col("movement_date"))
+    rows = ledger.select("movement_id", "movement_date", entered.alias("entered"),
                          F.lit(0).alias("whole_ledger"), F.lit(0).alias("id_order"))
     scanned = ordered_scan(rows, ["whole_ledger"], "id_order", "movement_id",
-                           {"prior_max_date": ("max", "movement_date", False)},
+                           {"prior_max_date": ("max", "entered", False)},
                            block=1_000_000)
     gap = F.datediff("prior_max_date", "movement_date")
     return (scanned.where(gap > days)
@@ -170,7 +172,7 @@ def backdated_entries_job(spark: SparkSession, root: str, days: int = 30) -> Dat
 BACKDATED_ENTRIES_SQL = """
 WITH m AS (SELECT DISTINCT movement_id, movement_date FROM stock_movements),
 s AS (SELECT movement_id, movement_date,
-             MAX(movement_date) OVER (ORDER BY movement_id
+             MAX(CASE WHEN movement_date <= DATE '2026-12-31' THEN movement_date END) OVER (ORDER BY movement_id
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_date
       FROM m)
 SELECT movement_id, movement_date, prior_max_date,

@@ -362,14 +362,16 @@ class LoadRegister:
 
 
 def _load(spark: SparkSession, root: str, table: str, id_column: str, incoming: DataFrame,
-          check, accept) -> DataFrame:
+          check, accept, unique: bool = False) -> DataFrame:
     """Register and publish one load; ``check`` is called only after earlier
-    registered rows are published, so it sees every stored key."""
+    registered rows are published, so it sees every stored key. With ``unique`` it
+    sees all of ``incoming``, so a key that an earlier, rejected line of the same
+    delivery holds is still a repeated one."""
     register = LoadRegister(spark, root, table)
     register.publish(id_column)
     in_range = register.batch_range(incoming)
     pending = register.pending(incoming, in_range)
-    checked = check(pending)
+    checked = check(incoming).join(pending.select(*LINE).distinct(), LINE, "left_semi") if unique else check(pending)
     violations = _explode(checked)
     accepted = accept(checked)
     start = register.high_water(id_column)
@@ -413,7 +415,7 @@ def load_product_batch(spark: SparkSession, root: str, incoming: DataFrame) -> D
                          F.col("v_name").alias("product_name"), F.col("v_category").alias("category"),
                          F.col("v_price").alias("unit_price"), F.col("v_level").alias("reorder_level"))
 
-    return _load(spark, root, "products", "product_id", incoming, check, accept)
+    return _load(spark, root, "products", "product_id", incoming, check, accept, unique=True)
 
 
 def load_warehouse_batch(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
@@ -425,7 +427,7 @@ def load_warehouse_batch(spark: SparkSession, root: str, incoming: DataFrame) ->
         ok = checked.where(F.size("violations") == 0)
         return ok.select(*ARRIVAL, "warehouse_name", "city")
 
-    return _load(spark, root, "warehouses", "warehouse_id", incoming, check, accept)
+    return _load(spark, root, "warehouses", "warehouse_id", incoming, check, accept, unique=True)
 
 
 # ------------------------------------------------------------- read-only jobs

@@ -20,6 +20,7 @@ from ledgerworks.operators.dedup import distinct_movements
 from ledgerworks.operators.numbering import number_rows
 from ledgerworks.operators.scans import ordered_scan
 from ledgerworks.plans.common import Ledger
+from ledgerworks.plans.forecast import issue_rates
 
 # Running-share cut-offs of the A and B classes, in percent of total issued value.
 A_PERCENT = 80
@@ -81,6 +82,23 @@ def days_of_cover(ledger: DataFrame, products: DataFrame, as_of="2026-12-31",
                     F.when(rate > 0, F.col("total_stock") / rate).alias("days_of_cover")))
 
 
+def reorder_proposal(ledger: DataFrame, products: DataFrame, as_of="2026-12-31",
+                     horizon_days: int = 28) -> DataFrame:
+    """Per stored product, the units to order so that its stock covers the issues expected
+    in the next ``horizon_days`` and still stands at the reorder level."""
+    rates = issue_rates(ledger, as_of).select("product_id", (F.col("daily_rate") * horizon_days).alias("expected"))
+    needed = F.col("reorder_level") + F.ceil("expected_issues") - F.col("total_stock")
+    return (products_with_totals(ledger, products).join(rates, "product_id", "left")
+            .withColumn("expected_issues", F.coalesce("expected", F.lit(0.0)))
+            .select("product_id", "product_code", "total_stock", "reorder_level", "expected_issues",
+                    F.greatest(needed, F.lit(0)).cast("long").alias("proposed_units")))
+
+
+def reorder_proposal_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return reorder_proposal(t.movements, t.products)
+
+
 def stock_turnover(ledger: DataFrame, products: DataFrame, start="2026-01-01",
                    end="2026-12-31") -> DataFrame:
     """Every stored product: units issued in [start, end], average stock over those

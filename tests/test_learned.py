@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerworks import schema as S
-from ledgerworks.plans import anomalies, categories, forecast
+from ledgerworks.plans import anomalies, categories, forecast, planning, transfers
 from ledgerworks.sources import tables
 
 
@@ -36,21 +36,23 @@ def _ledger(spark, rows):
         S.STOCK_MOVEMENTS)
 
 
-def test_forecast_is_capped_daily_rate(spark):
+def test_forecast_uses_every_issue_and_product(spark):
     as_of = dt.date(2026, 12, 31)
-    rows = [(1, 1, "OUT", 7, as_of - dt.timedelta(days=3 * i)) for i in range(20)]
+    rows = [(1, 1, "OUT", 7, as_of - dt.timedelta(days=30 * i)) for i in range(40)]
     rows.append((1, 1, "IN", 500, as_of))  # receipts are not demand
-    rows.append((1, 2, "OUT", 2147483646, as_of - dt.timedelta(days=1)))  # mistyped quantity
-    rows.append((1, 1, "OUT", 999, as_of - dt.timedelta(days=7 * 52)))  # outside the window
+    rows.append((1, 2, "OUT", 2147483646, as_of))  # mistyped quantity
     rows.append((1, 1, "OUT", 999, as_of + dt.timedelta(days=1)))  # not yet history
+    products = spark.createDataFrame([(1, "P-1", "Pump", None, Decimal("1.00"), 1),
+                                      (2, "P-2", "Idle", None, Decimal("1.00"), 5)], S.PRODUCTS)
     ledger = _ledger(spark, rows)
-    products = spark.createDataFrame([(1, "P-1", "Pump", None, Decimal("1.00"), 1)], S.PRODUCTS)
     got = forecast.issue_demand_forecast(ledger, products, as_of).collect()
-    assert len(got) == 28
-    assert {r.forecast_date for r in got} == {as_of + dt.timedelta(days=i) for i in range(1, 29)}
-    # 20 issues of 7 plus the mistyped one capped at median 7 + 5 units.
-    assert got[0].history_units == pytest.approx(20 * 7 + 12)
-    assert got[0].forecast_units == pytest.approx((20 * 7 + 12) / 364)
+    assert len(got) == 56
+    busy, idle = [[r for r in got if r.product_code == c] for c in ("P-1", "P-2")]
+    assert {r.history_units for r in busy} == {40 * 7 + 2147483646}
+    assert 7 / 30 * 0.9 < busy[0].forecast_units < 7 / 30 * 1.2
+    assert {(r.forecast_units, r.history_units) for r in idle} == {(0.0, 0)}
+    proposed = {r.product_code: r.proposed_units for r in planning.reorder_proposal(ledger, products, as_of).collect()}
+    assert proposed["P-2"] == 5
 
 
 def test_forecast_beats_naive_on_held_out_weeks(spark, data_dir):
@@ -78,13 +80,14 @@ def test_unusual_flags(spark):
     rows.append((1, 1, "OUT", 500, base + dt.timedelta(days=31)))  # far above the usual issue
     rows.append((1, 1, "OUT", 6, base - dt.timedelta(days=90)))  # appended late, dated back
     rows.append((1, 1, "ADJ", 9000, base + dt.timedelta(days=32)))  # no quantity profile for ADJ
+    rows.insert(0, (1, 1, "OUT", 6, dt.date(2028, 1, 1)))  # a date typed wrongly makes nothing backdated
+    rows += [(1, 2, "OUT", 9_000, base)]  # the only issue there, but the product tells
     ledger = _ledger(spark, rows)
     flags = {r.movement_id: r.reasons for r in anomalies.unusual_movement_flags(ledger).collect()}
-    assert flags == {41: ["quantity"], 42: ["backdated"]}
+    assert flags == {42: ["quantity"], 43: ["backdated"], 45: ["quantity"]}
 
 
 def test_turnover_average_equals_day_by_day_balance(spark):
-    from ledgerworks.plans import planning
     start, end = dt.date(2026, 1, 1), dt.date(2026, 1, 31)
     rows = [(1, 1, "IN", 100, dt.date(2025, 12, 20)), (1, 2, "IN", 10, dt.date(2026, 1, 1)),
             (1, 1, "OUT", 30, dt.date(2026, 1, 10)), (1, 1, "IN", 50, dt.date(2026, 1, 31)),
@@ -103,3 +106,15 @@ def test_turnover_average_equals_day_by_day_balance(spark):
     assert got["P-1"].avg_on_hand == pytest.approx(average)
     assert got["P-1"].turnover == pytest.approx(30 / average)
     assert got["P-2"].issued_units == 0 and got["P-2"].turnover is None
+
+
+def test_transfers(spark):
+    day = lambda n: dt.date(2026, 3, n)
+    rows = [(1, 7, 1, 10, "OUT", 20, day(1)), (1, 7, 1, 10, "OUT", 20, day(1)), (2, 7, 1, 10, "OUT", 5, day(9)),
+            (3, 7, 1, 11, "IN", 15, day(4)), (4, 7, 1, 11, "IN", 5, day(8)), (5, None, 1, 11, "IN", 5, day(8)),
+            (6, 8, 1, 11, "IN", 5, day(8)), (7, 7, 1, 11, "in", 5, day(8))]
+    table = spark.createDataFrame(rows, "movement_id long, transfer_id long, product_id long, warehouse_id long, "
+                                        "movement_type string, quantity int, movement_date date")
+    assert [tuple(r) for r in transfers.stock_in_transit(table).collect()] == [(7, 1, 25, 20, 5, day(1))]
+    pairs = {r.received_movement_id: (r.sent_movement_id, r.from_warehouse_id) for r in transfers.transfer_pairs(table).collect()}
+    assert pairs == {3: (1, 10), 4: (2, 10)}

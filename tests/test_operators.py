@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.text import order_number
 from ledgerworks.operators.components import bipartite_components
 from ledgerworks.operators.numbering import number_rows
 from ledgerworks.operators.scans import ordered_scan
@@ -69,3 +70,16 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "g long, item long")
     got = {r.item: r.component_id for r in bipartite_components(df, "g", "item").collect()}
     assert got == _brute_components(edges)
+
+
+def test_long_descending_chain_is_one_component(spark):
+    chain = spark.createDataFrame([(i, 300 - i) for i in range(300)] + [(i + 1, 300 - i) for i in range(300)],
+                                  "g long, item long")
+    got = bipartite_components(chain, "g", "item").collect()
+    assert len(got) == 300 and {r.component_id for r in got} == {1}
+
+
+def test_order_numbers_of_any_length(spark):
+    notes = ["Order #12", "order #12345678901234567890", "Order #" + "9" * 45, "order # 3", None]
+    df = spark.createDataFrame([(n,) for n in notes], "reference_note string")
+    assert [r[0] for r in df.select(order_number()).collect()] == [12, None, None, None, None]
