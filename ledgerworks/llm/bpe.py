@@ -26,14 +26,19 @@ from ledgerworks.llm.tokens import (default_ranks, encode_words, ids_of_texts, l
                                     split_words)
 
 #: Text bytes in a block; the memory of one task follows it.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 20 << 20
 _DECODED_IDS = 1 << 20
 # A byte that UTF-8 never uses, between the words of a list.
 _SEPARATOR = b"\xff"
 
 
+def _free_memory() -> None:
+    """Give back what Arrow keeps for later: several Python workers share an executor's memory."""
+    pa.default_memory_pool().release_unused()
+
+
 def _packed(data: bytes) -> bytes:
-    return zstandard.compress(data)
+    return zstandard.compress(data, 9)
 
 
 def _unpacked(data: pa.Scalar) -> bytes:
@@ -57,12 +62,15 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     blocks = int(size // BLOCK_BYTES) + 1
     blocked = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
 
+    width = np.dtype("<u2" if max(load_ranks(ranks).values()) < 1 << 16 else "<i4")
+
     def send(group: pa.Table) -> pa.Table:
         words = split_words(group["text"].combine_chunks()).flatten().unique()
         bucket, order = _word_order(words, blocks)
         words = words.take(pa.array(order)).to_pylist()
         ends = np.searchsorted(bucket[order], np.arange(blocks + 1))
         rows = [(i, _packed(_SEPARATOR.join(words[a:b]))) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        _free_memory()
         return pa.table({"block": pa.array([group["block"][0].as_py()] * len(rows), pa.int64()),
                          "bucket": pa.array([i for i, _ in rows], pa.int64()),
                          "words": pa.array([x for _, x in rows], pa.binary())})
@@ -76,7 +84,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
         return pa.table({
             "block": group["block"], "bucket": group["bucket"],
             "sizes": pa.array([_packed(sizes[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.binary()),
-            "ids": pa.array([_packed(values[at[a]:at[b]].tobytes()) for a, b in zip(ends, ends[1:])], pa.binary())})
+            "ids": pa.array([_packed(values[at[a]:at[b]].astype(width).tobytes()) for a, b in zip(ends, ends[1:])], pa.binary())})
 
     def assemble(group: pa.Table, answers: pa.Table) -> pa.Table:
         words = split_words(group["text"].combine_chunks())
@@ -84,12 +92,15 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
         order = _word_order(coded.dictionary, blocks)[1]
         answers = answers.sort_by("bucket")
         sizes = np.frombuffer(b"".join(map(_unpacked, answers["sizes"])), np.int32)
-        ids = np.frombuffer(b"".join(map(_unpacked, answers["ids"])), np.int32)
+        ids = np.frombuffer(b"".join(map(_unpacked, answers["ids"])), width).astype(np.int32)
         sent = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(ids))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         index = pa.array(place[coded.indices.to_numpy()])
-        return pa.table({"doc_id": group["doc_id"], "ids": ids_of_texts(words, index, sent)})
+        ids = ids_of_texts(words, index, sent)
+        del words, coded, sent, index
+        _free_memory()
+        return pa.table({"doc_id": group["doc_id"], "ids": ids})
 
     kind = dict(docs.dtypes)["doc_id"]
     encoded = (blocked.groupBy("block").applyInArrow(send, "block long, bucket long, words binary")
@@ -109,6 +120,8 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
                                               tokens.take(ids.flatten()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(pieces, b"")],
                                              [*batch.schema.names, "bytes"])
+            del ids, pieces
+            _free_memory()
 
     encoded = encoded.drop("bytes")
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("bytes", T.BinaryType())]))
