@@ -2,83 +2,75 @@
 
 A window ``PARTITION BY pair ORDER BY date, id`` sends every row of a pair to
 one task; with one pair holding a third of the ledger that task is the whole
-job. Here the order is cut into short contiguous chunks instead:
+job. Here the rows are cut into ranges of the full order instead:
 
-1. ``chunk = (order value, id // block)`` is monotone in the (order, id)
-   ordering, so each chunk is a contiguous run of it and holds at most
-   ``block`` ids.
-2. The rows are hash-partitioned once on ``(keys, chunk)``. Deduplication by
-   id, the chunk totals and the final in-chunk window all reuse that one
-   partitioning; no later step moves the large side again.
-3. Chunk totals (one row per chunk) get an exclusive running aggregate per
-   key; these offsets are small and are joined back on the chunk key.
-4. Inside each chunk a window adds the offset to the in-chunk running value.
+1. The rows are range-partitioned on ``(keys, order, id)``, so a hot key spreads
+   over as many ranges as its rows fill. Copies of a row share a range and are
+   removed there. The result goes to the checkpoint folder: the input is read
+   once, and the sampled boundaries stay fixed if a task is retried.
+2. A window runs over each key's rows inside each range.
+3. At most one key per range began in an earlier one. Only for those is the
+   running value of the earlier ranges added, from a table that never has more
+   rows than there are ranges and is therefore safe to broadcast.
 
-The result equals the plain window, but no task holds more than one chunk of
-any key plus the per-key list of chunk totals.
+The result equals the plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 100_000
+from ledgerworks.session import ensure_checkpoint_dir
 
 
 def ordered_scan(rows: DataFrame, keys: Sequence[str], order_col: str, id_col: str,
-                 aggs: dict[str, tuple[str, str, bool]], *, block: int = DEFAULT_BLOCK,
+                 aggs: dict[str, tuple[str, str, bool]], *,
                  dedupe: bool = True, attrs: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``(order_col, id_col)`` order.
 
     ``aggs`` maps an output name to ``(kind, value_column, inclusive)`` where
     kind is ``"sum"`` or ``"max"`` and ``inclusive`` says whether the current
     row counts. ``dedupe`` drops rows repeating an id (exact copies).
-    ``attrs`` is an optional per-key table joined at chunk level, so per-key
-    attributes reach every row without a join on the skewed key itself.
+    ``attrs`` is an optional per-key table joined per key and range, so per-key
+    attributes reach every row without a join on the skewed key itself. Keys
+    must not be null.
     """
+    if attrs is not None and not keys:
+        raise ValueError("per-key attributes need at least one key column")
+    ensure_checkpoint_dir(rows.sparkSession)
     keys = list(keys)
-    chunk_key = keys + [order_col, "_chunk"]
-    r = rows.withColumn("_chunk", F.floor(F.col(id_col) / F.lit(block)).cast("long"))
-    r = r.repartition(*chunk_key)
+    ranged = rows.repartitionByRange(*keys, order_col, id_col)
     if dedupe:
-        # Rows repeating an id are exact copies: a distinct() keeps the hash aggregate in
-        # generated code and reuses the chunk partitioning.
-        r = r.distinct()
+        ranged = ranged.distinct()
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
+    place = ["_range", *keys]
 
-    chunk_aggs = []
-    for name, (kind, value, _inclusive) in aggs.items():
-        fn = F.sum if kind == "sum" else F.max
-        chunk_aggs.append(fn(F.col(value)).alias(f"_c_{name}"))
-    chunks = r.groupBy(*chunk_key).agg(*chunk_aggs)
+    functions = {"sum": F.sum, "max": F.max}
+    totals = ranged.groupBy(*place).agg(*[functions[kind](value).alias(f"_o_{name}")
+                                          for name, (kind, value, _) in aggs.items()])
+    by_range = Window.partitionBy(*keys).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (totals.select(*place, F.row_number().over(by_range).alias("_nth"),
+                             *[functions[kind](f"_o_{name}").over(earlier).alias(f"_o_{name}")
+                               for name, (kind, _, _) in aggs.items()])
+               .where("_nth > 1").drop("_nth"))
 
-    before = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    before = before.orderBy(order_col, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = []
-    for name, (kind, _value, _inclusive) in aggs.items():
-        fn = F.sum if kind == "sum" else F.max
-        offsets.append(fn(F.col(f"_c_{name}")).over(before).alias(f"_o_{name}"))
-    offset_table = chunks.select(*chunk_key, *offsets)
+    in_range = Window.partitionBy(*place).orderBy(order_col, id_col)
+    local = {f"_l_{name}": functions[kind](value).over(
+                 in_range.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+             for name, (kind, value, inclusive) in aggs.items()}
+    scanned = ranged.select("*", *[c.alias(n) for n, c in local.items()])
     if attrs is not None:
-        if not keys:
-            raise ValueError("per-key attributes need at least one key column")
-        offset_table = offset_table.join(attrs, keys, "left")
-
-    joined = r.join(offset_table, chunk_key, "inner")
-    in_chunk = Window.partitionBy(*chunk_key).orderBy(id_col)
-    outputs: list[Column] = []
-    for name, (kind, value, inclusive) in aggs.items():
-        frame = in_chunk.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        offset = F.col(f"_o_{name}")
-        if kind == "sum":
-            local = F.sum(F.col(value)).over(frame)
-            total = F.coalesce(offset, F.lit(0)) + F.coalesce(local, F.lit(0))
-        else:
-            local = F.max(F.col(value)).over(frame)
-            total = F.greatest(offset, local)
+        scanned = scanned.join(totals.select(*place).join(attrs, keys), place, "left")
+    scanned = scanned.join(F.broadcast(offsets), place, "left")
+    outputs = []
+    for name, (kind, _, _) in aggs.items():
+        before, here = F.col(f"_o_{name}"), F.col(f"_l_{name}")
+        total = (F.coalesce(before, F.lit(0)) + F.coalesce(here, F.lit(0)) if kind == "sum"
+                 else F.greatest(before, here))
         outputs.append(total.alias(name))
-    result = joined.select("*", *outputs)
-    drop = ["_chunk"] + [f"_o_{n}" for n in aggs]
-    return result.drop(*drop)
+    added = [c for c in (attrs.columns if attrs is not None else []) if c not in keys]
+    return scanned.select(*rows.columns, *added, *outputs)

@@ -1,8 +1,8 @@
 """Audits of the stored tables: breaches of the load rules and suspicious rows.
 
 Parquet enforces no keys, domains or references, so these jobs check the
-stored data set-wise. Reference checks aggregate the ledger to one row per
-referenced id first and join the dimension to that, never to the raw ledger.
+stored data set-wise. The ledger is read once and counted per combination of
+referenced ids; the dimensions are joined to those counts, never to the raw ledger.
 """
 
 from __future__ import annotations
@@ -15,11 +15,8 @@ from ledgerworks.functions import text as tx
 from ledgerworks.plans.common import Ledger
 
 
-def _unknown_ids(per_id: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
-    """Movements whose ``key`` is not stored in ``dimension`` (one row)."""
-    stored = dimension.select(key)
-    return per_id.join(stored, key, "left_anti").agg(
-        F.coalesce(F.sum("movements"), F.lit(0).cast("long")).alias("offending"))
+CHECKS = ["repeated_id", "unknown_product", "unknown_warehouse", "unknown_type", "note_too_long",
+          "unknown_supplier", "missing_required"]
 
 
 def audit_stored_ledger(ledger: DataFrame, products: DataFrame, warehouses: DataFrame,
@@ -41,34 +38,19 @@ def audit_stored_ledger(ledger: DataFrame, products: DataFrame, warehouses: Data
                          F.max(F.when(F.greatest(*[F.col(c).isNull().cast("int")
                                                    for c in S.MOVEMENT_REQUIRED]) == 1, 1)
                                .otherwise(0)).alias("missing_required")))
-    flags = per_movement.agg(
-        F.count(F.when(F.col("copies") > 1, 1)).alias("repeated_id"),
-        F.sum("unknown_type").cast("long").alias("unknown_type"),
-        F.sum("note_too_long").cast("long").alias("note_too_long"),
-        F.sum("missing_required").cast("long").alias("missing_required"))
-
-    def per_key(key):
-        return (per_movement.where(F.col(key).isNotNull())
-                .groupBy(key).agg(F.count(F.lit(1)).alias("movements")))
-
-    checks = [
-        flags.select(F.lit("repeated_id").alias("check_name"), F.col("repeated_id").alias("offending")),
-        _unknown_ids(per_key("product_id"), "product_id", products)
-        .select(F.lit("unknown_product").alias("check_name"), "offending"),
-        _unknown_ids(per_key("warehouse_id"), "warehouse_id", warehouses)
-        .select(F.lit("unknown_warehouse").alias("check_name"), "offending"),
-        flags.select(F.lit("unknown_type").alias("check_name"), F.col("unknown_type").alias("offending")),
-        flags.select(F.lit("note_too_long").alias("check_name"),
-                     F.col("note_too_long").alias("offending")),
-        _unknown_ids(per_key("supplier_id"), "supplier_id", suppliers)
-        .select(F.lit("unknown_supplier").alias("check_name"), "offending"),
-        flags.select(F.lit("missing_required").alias("check_name"),
-                     F.col("missing_required").alias("offending")),
-    ]
-    out = checks[0]
-    for part in checks[1:]:
-        out = out.unionByName(part)
-    return out.select("check_name", F.coalesce("offending", F.lit(0).cast("long")).alias("offending"))
+    counts = (per_movement.groupBy("product_id", "warehouse_id", "supplier_id")
+              .agg(F.count(F.lit(1)).alias("movements"),
+                   F.count(F.when(F.col("copies") > 1, 1)).alias("repeated_id"),
+                   *[F.sum(c).alias(c) for c in ("unknown_type", "note_too_long", "missing_required")]))
+    for key, dimension, check in (("product_id", products, "unknown_product"),
+                                  ("warehouse_id", warehouses, "unknown_warehouse"),
+                                  ("supplier_id", suppliers, "unknown_supplier")):
+        stored = dimension.select(key, F.lit(True).alias("stored")).distinct()
+        unknown = F.col(key).isNotNull() & F.col("stored").isNull()
+        counts = (counts.join(stored, key, "left")
+                  .withColumn(check, F.when(unknown, F.col("movements")).otherwise(0)).drop("stored"))
+    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in CHECKS])
+    return totals.unpivot([], CHECKS, "check_name", "offending")
 
 
 def audit_stored_ledger_job(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ def test_ordered_scan_equals_plain_window(spark):
     data.append(data[5])  # an exact copy
     df = spark.createDataFrame(data, "k long, day int, id long, v long")
     got = ordered_scan(df, ["k"], "day", "id", {"run": ("sum", "v", True),
-                                               "peak_before": ("max", "v", False)}, block=7)
+                                               "peak_before": ("max", "v", False)})
     w = Window.partitionBy("k").orderBy("day", "id")
     expected = df.dropDuplicates(["id"]).select(
         "id", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
