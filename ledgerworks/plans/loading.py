@@ -27,6 +27,7 @@ from ledgerworks import schema as S
 from ledgerworks.functions import parse as P
 from ledgerworks.operators.dedup import distinct_lines
 from ledgerworks.operators.numbering import number_rows
+from ledgerworks.plans.reports import low_stock
 from ledgerworks.sources import tables
 
 LINE = ["batch_id", "line_no"]
@@ -430,6 +431,37 @@ def load_warehouse_batch(spark: SparkSession, root: str, incoming: DataFrame) ->
     return _load(spark, root, "warehouses", "warehouse_id", incoming, check, accept, unique=True)
 
 
+def load_supplier_batch(spark: SparkSession, root: str, incoming: DataFrame, countries: DataFrame) -> DataFrame:
+    """Check, number, register and append raw supplier lines.
+
+    A line has a ``supplier_name`` and a ``country_code`` that is null or one of ``countries``
+    (``country_code, country``). Names may repeat: each accepted line is a supplier of its own.
+    """
+    def check(lines):
+        known = countries.select("country_code", "country", F.lit(True).alias("code_known"))
+        checks = [_violation(F.col("supplier_name").isNull(), "required", "supplier_name"),
+                  _violation(F.col("country_code").isNotNull() & F.col("code_known").isNull(),
+                             "reference", "country_code")]
+        return distinct_lines(lines).join(known, "country_code", "left").withColumn("violations", _collect(checks))
+
+    def accept(checked):
+        return checked.where(F.size("violations") == 0).select(*ARRIVAL, "supplier_name", "country")
+
+    return _load(spark, root, "suppliers", "supplier_id", incoming, check, accept)
+
+
+def daily_inventory_run(spark: SparkSession, root: str, warehouses: DataFrame, products: DataFrame,
+                        movements: DataFrame) -> DataFrame:
+    """Load the delivered warehouses, products and movements, then list what is low on stock.
+
+    Each load sees what the earlier ones stored. A second run on the same lines changes nothing.
+    """
+    load_warehouse_batch(spark, root, warehouses)
+    load_product_batch(spark, root, products)
+    load_movement_batch(spark, root, movements)
+    return low_stock(tables.movements(spark, root), tables.products(spark, root))
+
+
 # ------------------------------------------------------------- read-only jobs
 
 def movement_batch_violations_job(spark: SparkSession, root: str) -> DataFrame:
