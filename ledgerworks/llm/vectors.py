@@ -26,6 +26,8 @@ _DEGREE = 24
 _CANDIDATES = 64
 _STEPS = 24
 _QUERIES = 512
+# Graph nodes expanded, and cosines computed, in one step of numpy.
+_EXPANDED = 1 << 15
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -79,13 +81,23 @@ def _range_search(x: np.ndarray, graph: list[np.ndarray], least: float) -> tuple
             best = np.argmax(todo[active], axis=1)
             score = todo[active, best]
             go = (score >= least) | ((score > -2) & (step < _STEPS))
-            active, best = active[go], best[go]
-            todo[active, best] = -2
-            reached = table[best]
-            rows = np.repeat(active, width)
-            new = near[rows, reached.ravel()] == -2
-            rows, others = rows[new], reached.ravel()[new]
-            near[rows, others] = todo[rows, others] = np.einsum("ij,ij->i", x[queries[rows]], x[others])
+            active, best, inside = active[go], best[go], score[go] >= least
+            todo[active[~inside], best[~inside]] = -2
+            rows, others = np.repeat(active[~inside], width), table[best[~inside]].ravel()
+            # All vectors within the range are expanded in the end, so they go together.
+            wide = active[inside]
+            at, nodes = np.nonzero(todo[wide] >= least)
+            todo[wide[at], nodes] = -2
+            reached = np.zeros((len(wide), len(x)), bool)
+            for i in range(0, len(at), _EXPANDED):
+                reached[np.repeat(at[i:i + _EXPANDED], width), table[nodes[i:i + _EXPANDED]].ravel()] = True
+            at, nodes = np.nonzero(reached)
+            rows, others = np.append(rows, wide[at]), np.append(others, nodes)
+            new = near[rows, others] == -2
+            rows, others = rows[new], others[new]
+            for i in range(0, len(rows), _EXPANDED):
+                r, o = rows[i:i + _EXPANDED], others[i:i + _EXPANDED]
+                near[r, o] = todo[r, o] = np.einsum("ij,ij->i", x[queries[r]], x[o])
             step += 1
         q, other = np.nonzero(near >= least)
         found_a.append(queries[q])
