@@ -179,3 +179,15 @@ def test_every_line_is_either_accepted_or_listed(spark, data_dir):
         kept = [tuple(r) for r in accepted(incoming).select("batch_id", "line_no").collect()]
         assert len(kept) == len(set(kept))
         assert rejected.isdisjoint(kept) and rejected | set(kept) == lines
+
+
+def test_supplier_lines_are_loaded_once_and_names_may_repeat(spark, tmp_path):
+    root = str(tmp_path / "ledger")
+    spark.createDataFrame([(7, "Acme", "PERU")], S.SUPPLIERS).write.parquet(tables.table_path(root, "suppliers"))
+    lines = [(1, 1, AT, "Acme", 1), (2, 1, AT, None, 1), (3, 1, AT, "", None), (4, 1, AT, "Bolt", 9), (5, 1, AT, "Acme", 1)]
+    incoming = spark.createDataFrame(lines, "batch_id long, line_no int, received_at timestamp, supplier_name string, country_code int")
+    countries = spark.createDataFrame([(1, "PERU")], "country_code int, country string")
+    for _ in range(2):
+        got = loading.load_supplier_batch(spark, root, incoming, countries)
+        assert sorted(map(tuple, got.collect())) == [(8, "Acme", "PERU"), (9, "", None), (10, "Acme", "PERU")]
+    assert tables.suppliers(spark, root).count() == 4
