@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from ledgerworks.llm.shingles import mix
 
 MATCH_BYTES = 50
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 _ANCHOR = 24
 _SPAN = MATCH_BYTES - _ANCHOR + 1
 _SLICE = 1 << 18
@@ -73,22 +73,23 @@ class _Block:
             whole, least = _hashes(self.data[a:a + _SLICE + MATCH_BYTES - 1])
             self.strings[a:a + len(whole)], anchors[a:a + len(whole)] = whole, least
         # Strings that reach past the end of their text do not count.
-        inside = np.zeros(len(self.data) + 1, np.int64)
         last = np.maximum(self.ends[1:] - MATCH_BYTES + 1, self.ends[:-1])
-        np.add.at(inside, self.ends[:-1], 1)
-        np.add.at(inside, last, -1)
-        valid = np.cumsum(inside[:-1]) > 0
+        valid = np.zeros(len(self.data), bool)
+        for a, b in zip(self.ends, last):
+            valid[a:b] = True
         new = np.ones(len(self.data), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | ~valid[:-1]
         new[self.ends[:-1][self.ends[:-1] < len(new)]] = True
         at = np.flatnonzero(new)
         # A run under one anchor that occurs again and again is cut, so that its first and
         # last string always overlap and their hashes stand for all of it.
-        since = np.arange(len(new)) - np.repeat(at, np.diff(np.append(at, len(new))))
-        new |= since % _SPAN == 0
-        at = np.flatnonzero(new & valid)
-        stop = np.minimum(np.append(np.flatnonzero(new), len(new))[np.searchsorted(np.flatnonzero(new), at) + 1],
-                          last[np.searchsorted(self.ends, at, side="right") - 1])
+        size = np.diff(at, append=len(new))
+        for a, n in zip(at[size > _SPAN], size[size > _SPAN]):
+            new[a:a + n:_SPAN] = True
+        at = np.flatnonzero(new)
+        stop = np.append(at[1:], len(new))[valid[at]]
+        at = at[valid[at]]
+        stop = np.minimum(stop, last[np.searchsorted(self.ends, at, side="right") - 1])
         self.start, self.size = at, stop - at
         self.anchor = anchors[at]
         self.run = mix(self.strings[at] + mix(self.strings[stop - 1] + self.size.astype(np.uint64)))
@@ -203,11 +204,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def remove(group: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(group)
         whole, at, strings = edges(block, runs(block), answers)
-        found = np.concatenate((block.strings_of(np.flatnonzero(whole)),
-                                at[strings.repeated(_answers_of(answers, 1))[0]]))
-        change = (np.bincount(found, minlength=len(block.data) + MATCH_BYTES)
-                  - np.bincount(found + MATCH_BYTES, minlength=len(block.data) + MATCH_BYTES))
-        gone = np.cumsum(change)[:len(block.data)] > 0
+        at = at[strings.repeated(_answers_of(answers, 1))[0]]
+        # How many repeated runs and strings begin or end at each byte; no two of a kind do so at the same one.
+        change = np.zeros(len(block.data) + 1, np.int32)
+        for start, size in ((block.start[whole], block.size[whole]), (at, 1)):
+            change[start] += 1
+            change[start + size + MATCH_BYTES - 1] -= 1
+        gone = np.cumsum(change, dtype=np.int32)[:-1] > 0
         kept, removed, spans = [], [], []
         for a, b in zip(block.ends, block.ends[1:]):
             cut = gone[a:b]
