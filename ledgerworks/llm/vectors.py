@@ -4,8 +4,11 @@ Vectors with the same label are dealt to overlapping clusters: each goes to its
 centroids. Every cluster builds a flat graph in which a vector keeps a near neighbour only if
 no kept one is much nearer to it (robust pruning). The neighbour lists of a vector are united
 over its clusters, and in each cluster every vector then searches the united graph from the
-medoid, best first, and goes on for as long as it meets vectors within the range. Links are
+medoids, best first, and goes on for as long as it meets vectors within the range. Links are
 verified in double precision. Equal vectors are one vector until the end.
+
+Links never leave their cluster as pairs: each vector sends how many it has and the smallest
+vector that it reaches. A pair that shares several clusters is counted in the first of them.
 """
 
 from __future__ import annotations
@@ -20,11 +23,11 @@ from ledgerworks.session import ensure_checkpoint_dir
 
 MIN_COSINE = 0.93
 #: Expected distinct vectors for one centroid; the driver holds one centroid for so many.
-CLUSTER_ROWS = 1_500
-OVERLAP = 2
+CLUSTER_ROWS = 500
+OVERLAP = 3
 _DEGREE = 24
 _CANDIDATES = 64
-_STEPS = 24
+_STEPS = 8
 _QUERIES = 512
 # Graph nodes expanded, and cosines computed, in one step of numpy.
 _EXPANDED = 1 << 15
@@ -48,7 +51,7 @@ def _pruned_graph(x: np.ndarray, slack: float = 1.2) -> list[np.ndarray]:
         pool = np.argpartition(-near, width - 1, axis=1)[:, :width] if width else np.zeros((len(near), 0), int)
         pool = np.take_along_axis(pool, np.argsort(-np.take_along_axis(near, pool, 1), axis=1), 1)
         away = 1 - np.take_along_axis(near, pool, 1)
-        between = 1 - np.einsum("qid,qjd->qij", x[pool], x[pool])
+        between = 1 - x[pool] @ x[pool].transpose(0, 2, 1)
         alive = np.ones(pool.shape, bool)
         for i in range(width):
             # The i-th nearest, if still there, removes those that it is much nearer to.
@@ -65,16 +68,26 @@ def _pruned_graph(x: np.ndarray, slack: float = 1.2) -> list[np.ndarray]:
     return [np.unique(np.array(a + b[:2 * _DEGREE], dtype=np.int64)) for a, b in zip(links, back)]
 
 
+def _medoids(x: np.ndarray) -> np.ndarray:
+    """About the square root of all vectors, each the most central one in its surroundings."""
+    seeds = np.random.default_rng(5).choice(len(x), int(np.ceil(np.sqrt(len(x)))), replace=False)
+    cell = np.argmax(x @ x[seeds].T, axis=1)
+    sums = np.zeros((len(seeds), x.shape[1]))
+    np.add.at(sums, cell, x)
+    order = np.lexsort((-(x * sums[cell]).sum(axis=1), cell))
+    return order[np.unique(cell[order], return_index=True)[1]]
+
+
 def _range_search(x: np.ndarray, graph: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, other) with a cosine of ``least``, searching for every vector at once."""
     width = max(map(len, graph))
     table = np.array([np.pad(g, (0, width - len(g)), mode="edge") for g in graph])
-    medoid = int(np.argmax(x @ x.mean(axis=0)))
+    medoids = _medoids(x)
     found_a, found_b = [], []
     for a in range(0, len(x), _QUERIES):
         queries = np.arange(a, min(a + _QUERIES, len(x)))
         near = np.full((len(queries), len(x)), -2.0)
-        near[:, medoid] = x[queries] @ x[medoid]
+        near[:, medoids] = x[queries] @ x[medoids].T
         todo = near.copy()
         active, step = np.arange(len(queries)), 0
         while len(active):
@@ -105,6 +118,16 @@ def _range_search(x: np.ndarray, graph: list[np.ndarray], least: float) -> tuple
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
+def _smallest_reached(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each vector, the smallest id that it reaches by the links between ``a`` and ``b``."""
+    least, before = ids.copy(), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+    return least
+
+
 def _usable(embedding: str) -> Column:
     """Not null, no null or non-finite part, and not all zero."""
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
@@ -129,13 +152,15 @@ def _centroids(distinct: DataFrame, count: int) -> np.ndarray:
 
 
 def near_links(distinct: DataFrame, least: float = MIN_COSINE, overlap: int = OVERLAP) -> DataFrame:
-    """``a, b``: pairs of distinct vectors (``rep, label, embedding``) of one label within the range.
+    """``rep, others, first`` for each distinct vector (``rep, label, embedding, copies``) and cluster.
 
-    Vectors of one label must have the same length.
+    ``others`` counts the copies of the vectors of its label within the range, each in one
+    cluster only; ``first`` is the smallest ``rep`` that links reach in the cluster. All
+    vectors must have the same length.
     """
     total = distinct.count()
-    if total < 2:
-        return distinct.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
+    if not total:
+        return distinct.select("rep", F.col("copies").alias("others"), F.col("rep").alias("first"))
     labels = distinct.select("label").distinct().count()
     centers = _centroids(distinct, max(1, int(total / labels // CLUSTER_ROWS) + 1))
 
@@ -145,7 +170,7 @@ def near_links(distinct: DataFrame, least: float = MIN_COSINE, overlap: int = OV
         order = np.argsort(-(x @ centers.T), axis=1)[:, :overlap]
         return type(vectors)(list(order.astype(np.int32)))
 
-    dealt = distinct.withColumn("cluster", F.explode(nearest("embedding")))
+    dealt = distinct.withColumn("clusters", nearest("embedding")).withColumn("cluster", F.explode("clusters"))
 
     def build(group: pa.Table) -> pa.Table:
         ids = group["rep"].to_numpy()
@@ -161,13 +186,21 @@ def near_links(distinct: DataFrame, least: float = MIN_COSINE, overlap: int = OV
             here = order[at][ids[order[at]] == near] if near else np.zeros(0, int)
             graph.append(here if len(here) else np.array([i]))
         a, b = _range_search(x, graph, least - 1e-9)
-        low, high = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
-        exact = (x[a] * x[b]).sum(axis=1) >= least
-        return pa.table({"a": low[exact & (low < high)], "b": high[exact & (low < high)]})
+        a, b = np.divmod(np.unique(np.minimum(a, b) * len(x) + np.maximum(a, b)), len(x))
+        exact = (a < b) & ((x[a] * x[b]).sum(axis=1) >= least)
+        a, b = a[exact], b[exact]
+        dealt_to = np.array(group["clusters"].to_pylist())
+        shared = (dealt_to[a][:, :, None] == dealt_to[b][:, None, :]).any(axis=2)
+        here = np.where(shared, dealt_to[a], len(centers)).min(axis=1) == group["cluster"][0].as_py()
+        copies, others = group["copies"].to_numpy(), np.zeros(len(x), np.int64)
+        np.add.at(others, a[here], copies[b[here]])
+        np.add.at(others, b[here], copies[a[here]])
+        return pa.table({"rep": ids, "others": others, "first": _smallest_reached(ids, a, b)})
 
     graph = (dealt.groupBy("label", "cluster").applyInArrow(build, "rep long, near array<long>")
              .groupBy("rep").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    return (dealt.join(graph, "rep").groupBy("label", "cluster").applyInArrow(search, "a long, b long").distinct())
+    return (dealt.join(graph, "rep").groupBy("label", "cluster")
+            .applyInArrow(search, "rep long, others long, first long"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
@@ -185,10 +218,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> Dat
     distinct = (good.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
                 .checkpoint())
     links = near_links(distinct, least).checkpoint()
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = (both.join(distinct.select(F.col("rep").alias("b"), "copies"), "b")
-              .groupBy(F.col("a").alias("rep")).agg(F.sum("copies").alias("others")))
-    found = connected_components(links, "a", "b").select(F.col("id").alias("rep"), "component_id")
+    linked = links.groupBy("rep").agg(F.sum("others").alias("others"))
+    found = (connected_components(links.where("rep > first"), "rep", "first")
+             .select(F.col("id").alias("rep"), "component_id"))
     known = (distinct.join(linked, "rep", "left").join(found, "rep", "left")
              .select("label", "embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                      F.coalesce("component_id", "rep").alias("component_id")))
