@@ -94,11 +94,14 @@ def verify_schema(spark: SparkSession, path: str, table: str, declared,
     The footers of all files are merged (Spark reads them in parallel); merging
     fails on a column stored with two types. A declared column that no file
     holds, or holds with another type, is refused. Columns in ``optional`` may be
-    absent from older files; they are then read as null.
+    absent from older files; they are then read as null. A missing table raises Spark's
+    own error, which names the path.
     """
     try:
         stored = spark.read.option("mergeSchema", "true").parquet(path).schema
     except Exception as exc:  # Spark names the conflicting column in its message
+        if isinstance(exc, AnalysisException) and exc.getCondition() == "PATH_NOT_FOUND":
+            raise
         raise SchemaMismatch(f"{table}: files disagree on a column type: {exc}") from exc
     found = {f.name: f.dataType for f in stored.fields}
     for field in declared.fields:

@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerworks import schema as S
@@ -182,3 +183,8 @@ def test_jdbc_parallel_read_round_trip(spark, seed):
     assert got.rdd.getNumPartitions() == 4
     assert [f.dataType for f in got.schema] == [f.dataType for f in S.STOCK_MOVEMENTS]
     assert sorted(rows(got)) == sorted(rows(m))
+
+
+def test_missing_table_is_named_as_missing(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        tables.verify_schema(spark, str(tmp_path / "absent.parquet"), "products", S.PRODUCTS)
