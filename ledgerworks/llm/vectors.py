@@ -1,19 +1,20 @@
-"""Near-duplicate vectors, found by searching a pruned neighbour graph.
+"""Near-duplicate vectors: every link between vectors of the same label, however large the table.
 
-Vectors with the same label are dealt to overlapping clusters: each goes to its nearest
-centroids. Every cluster builds a flat graph in which a vector keeps a near neighbour only if
-no kept one is much nearer to it (robust pruning). The neighbour lists of a vector are united
-over its clusters, and in each cluster every vector then searches the united graph from the
-medoids, best first, and goes on for as long as it meets vectors within the range. Links are
-verified in double precision. Equal vectors are one vector until the end.
+Each vector lives in the cell of its nearest centroid, and cells with many vectors of a label
+are split into blocks. A vector visits another cell only if a vector within the range can live
+there: the planes halfway between centroids show which cells are too far away. Of two blocks
+one visits the other, so no pair is missed and none is compared twice. Single precision decides
+clear cases, double precision the close ones. Equal vectors are one vector until the end.
 
-Links never leave their cluster as pairs: each vector sends how many it has and the smallest
-vector that it reaches. A pair that shares several clusters is counted in the first of them.
+Links never leave their task as pairs: each vector sends how many it has and the smallest
+vector that it reaches. Where centroids part the vectors badly, the work grows with the square
+of a label's size, in tasks of bounded size.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,14 @@ from ledgerworks.operators.components import connected_components
 from ledgerworks.session import ensure_checkpoint_dir
 
 MIN_COSINE = 0.93
-#: Expected distinct vectors for one centroid; the driver holds one centroid for so many.
-CLUSTER_ROWS = 500
-OVERLAP = 3
-_DEGREE = 24
-_CANDIDATES = 64
-_STEPS = 8
+#: Distinct vectors of a label that live in one block, about; also those expected for one centroid.
+BLOCK_ROWS = 4_096
+#: Blocks whose vectors visit a block in one task, about.
+_VISITORS = 16
 _QUERIES = 512
-# Graph nodes expanded, and cosines computed, in one step of numpy.
-_EXPANDED = 1 << 15
+# Cosines computed in double precision at once, and how close to the limit they are needed.
+_EXACT = 1 << 15
+_CLOSE = 1e-5
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -39,93 +39,31 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _pruned_graph(x: np.ndarray, slack: float = 1.2) -> list[np.ndarray]:
-    """For each vector, near ones that no other kept one covers, and a few random ones."""
-    n = len(x)
-    random = np.random.default_rng(3).integers(0, n, (n, 2))
-    links: list[list[int]] = [list(r) for r in random]
-    width = min(_CANDIDATES, n - 1)
-    for a in range(0, n, _QUERIES):
-        near = x[a:a + _QUERIES] @ x.T
-        near[np.arange(len(near)), a + np.arange(len(near))] = -2
-        pool = np.argpartition(-near, width - 1, axis=1)[:, :width] if width else np.zeros((len(near), 0), int)
-        pool = np.take_along_axis(pool, np.argsort(-np.take_along_axis(near, pool, 1), axis=1), 1)
-        away = 1 - np.take_along_axis(near, pool, 1)
-        between = 1 - x[pool] @ x[pool].transpose(0, 2, 1)
-        alive = np.ones(pool.shape, bool)
-        for i in range(width):
-            # The i-th nearest, if still there, removes those that it is much nearer to.
-            covered = slack * between[:, i] <= away
-            covered[:, :i + 1] = False
-            alive &= ~(covered & alive[:, i:i + 1])
-        alive &= np.cumsum(alive, axis=1) <= _DEGREE
-        for q, (row, keep) in enumerate(zip(pool, alive)):
-            links[a + q].extend(row[keep])
-    back: list[list[int]] = [[] for _ in range(n)]
-    for i, row in enumerate(links):
-        for j in row:
-            back[j].append(i)
-    return [np.unique(np.array(a + b[:2 * _DEGREE], dtype=np.int64)) for a, b in zip(links, back)]
+def _linked(x: np.ndarray, copies: np.ndarray, lives: np.ndarray, ask: np.ndarray,
+            least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the vectors that ``ask`` and those that live here.
 
-
-def _medoids(x: np.ndarray) -> np.ndarray:
-    """About the square root of all vectors, each the most central one in its surroundings."""
-    seeds = np.random.default_rng(5).choice(len(x), int(np.ceil(np.sqrt(len(x)))), replace=False)
-    cell = np.argmax(x @ x[seeds].T, axis=1)
-    sums = np.zeros((len(seeds), x.shape[1]))
-    np.add.at(sums, cell, x)
-    order = np.lexsort((-(x * sums[cell]).sum(axis=1), cell))
-    return order[np.unique(cell[order], return_index=True)[1]]
-
-
-def _range_search(x: np.ndarray, graph: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, other) with a cosine of ``least``, searching for every vector at once."""
-    width = max(map(len, graph))
-    table = np.array([np.pad(g, (0, width - len(g)), mode="edge") for g in graph])
-    medoids = _medoids(x)
-    found_a, found_b = [], []
-    for a in range(0, len(x), _QUERIES):
-        queries = np.arange(a, min(a + _QUERIES, len(x)))
-        near = np.full((len(queries), len(x)), -2.0)
-        near[:, medoids] = x[queries] @ x[medoids].T
-        todo = near.copy()
-        active, step = np.arange(len(queries)), 0
-        while len(active):
-            best = np.argmax(todo[active], axis=1)
-            score = todo[active, best]
-            go = (score >= least) | ((score > -2) & (step < _STEPS))
-            active, best, inside = active[go], best[go], score[go] >= least
-            todo[active[~inside], best[~inside]] = -2
-            rows, others = np.repeat(active[~inside], width), table[best[~inside]].ravel()
-            # All vectors within the range are expanded in the end, so they go together.
-            wide = active[inside]
-            at, nodes = np.nonzero(todo[wide] >= least)
-            todo[wide[at], nodes] = -2
-            reached = np.zeros((len(wide), len(x)), bool)
-            for i in range(0, len(at), _EXPANDED):
-                reached[np.repeat(at[i:i + _EXPANDED], width), table[nodes[i:i + _EXPANDED]].ravel()] = True
-            at, nodes = np.nonzero(reached)
-            rows, others = np.append(rows, wide[at]), np.append(others, nodes)
-            new = near[rows, others] == -2
-            rows, others = rows[new], others[new]
-            for i in range(0, len(rows), _EXPANDED):
-                r, o = rows[i:i + _EXPANDED], others[i:i + _EXPANDED]
-                near[r, o] = todo[r, o] = np.einsum("ij,ij->i", x[queries[r]], x[o])
-            step += 1
-        q, other = np.nonzero(near >= least)
-        found_a.append(queries[q])
-        found_b.append(other)
-    return np.concatenate(found_a), np.concatenate(found_b)
-
-
-def _smallest_reached(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each vector, the smallest id that it reaches by the links between ``a`` and ``b``."""
-    least, before = ids.copy(), None
-    while before is None or (least != before).any():
-        before = least.copy()
-        np.minimum.at(least, a, before[b])
-        np.minimum.at(least, b, before[a])
-    return least
+    For each vector the copies of all that it links to, and the first one that links reach.
+    """
+    here, single = np.flatnonzero(lives), x.astype(np.float32)
+    others, first = np.zeros(len(x), np.int64), np.arange(len(x))
+    for a in range(0, len(ask), _QUERIES):
+        q = ask[a:a + _QUERIES]
+        cosine = single[q] @ single[here].T
+        near = cosine >= least
+        close = np.nonzero(np.abs(cosine - least) < _CLOSE)
+        for i in range(0, len(close[0]), _EXACT):
+            r, c = close[0][i:i + _EXACT], close[1][i:i + _EXACT]
+            near[r, c] = (x[q[r]] * x[here[c]]).sum(axis=1) >= least
+        near &= q[:, None] != here
+        others[q] += near @ copies[here]
+        visits = ~lives[q]
+        others[here] += copies[q[visits]] @ near[visits]
+        for i in np.flatnonzero(near.any(axis=1)):
+            reached = np.append(first[here[near[i]]], first[q[i]])
+            if reached.min() < reached.max():
+                first[np.isin(first, reached)] = reached.min()
+    return others, first
 
 
 def _usable(embedding: str) -> Column:
@@ -151,73 +89,73 @@ def _centroids(distinct: DataFrame, count: int) -> np.ndarray:
     return centers
 
 
-def near_links(distinct: DataFrame, least: float = MIN_COSINE, overlap: int = OVERLAP) -> DataFrame:
-    """``rep, others, first`` for each distinct vector (``rep, label, embedding, copies``) and cluster.
+def near_links(distinct: DataFrame, least: float = MIN_COSINE, block: int = BLOCK_ROWS) -> DataFrame:
+    """``rep, others, first`` for vectors with links (``rep, label, embedding, copies``), by task.
 
     ``others`` counts the copies of the vectors of its label within the range, each in one
-    cluster only; ``first`` is the smallest ``rep`` that links reach in the cluster. All
-    vectors must have the same length.
+    task only; ``first`` is the smallest ``rep`` that links reach in the task. All vectors must
+    have the same length.
     """
     total = distinct.count()
     if not total:
         return distinct.select("rep", F.col("copies").alias("others"), F.col("rep").alias("first"))
     labels = distinct.select("label").distinct().count()
-    centers = _centroids(distinct, max(1, int(total / labels // CLUSTER_ROWS) + 1))
+    centers = _centroids(distinct, int(total / labels // block) + 1)
+    reach = np.sqrt(max(2 - 2 * least, 0)) + 1e-6
 
-    @F.pandas_udf("array<int>")
-    def nearest(vectors):
+    @F.pandas_udf("home int, cells array<int>")
+    def place(vectors: pd.Series) -> pd.DataFrame:
         x = np.stack(vectors.to_numpy()).astype(float)
-        order = np.argsort(-(x @ centers.T), axis=1)[:, :overlap]
-        return type(vectors)(list(order.astype(np.int32)))
-
-    dealt = distinct.withColumn("clusters", nearest("embedding")).withColumn("cluster", F.explode("clusters"))
-
-    def build(group: pa.Table) -> pa.Table:
-        ids = group["rep"].to_numpy()
-        graph = _pruned_graph(_matrix(group["embedding"])) if len(ids) > 1 else [np.zeros(0, int)]
-        return pa.table({"rep": ids, "near": pa.array([ids[g] for g in graph], pa.list_(pa.int64()))})
-
-    def search(group: pa.Table) -> pa.Table:
-        ids, x = group["rep"].to_numpy(), _matrix(group["embedding"])
-        order = np.argsort(ids)
-        graph = []
-        for i, near in enumerate(group["near"].to_pylist()):
-            at = np.minimum(np.searchsorted(ids, near, sorter=order), len(ids) - 1)
-            here = order[at][ids[order[at]] == near] if near else np.zeros(0, int)
-            graph.append(here if len(here) else np.array([i]))
-        a, b = _range_search(x, graph, least - 1e-9)
-        a, b = np.divmod(np.unique(np.minimum(a, b) * len(x) + np.maximum(a, b)), len(x))
-        exact = (a < b) & ((x[a] * x[b]).sum(axis=1) >= least)
-        a, b = a[exact], b[exact]
-        dealt_to = np.array(group["clusters"].to_pylist())
-        shared = (dealt_to[a][:, :, None] == dealt_to[b][:, None, :]).any(axis=2)
-        here = np.where(shared, dealt_to[a], len(centers)).min(axis=1) == group["cluster"][0].as_py()
-        copies, others = group["copies"].to_numpy(), np.zeros(len(x), np.int64)
-        np.add.at(others, a[here], copies[b[here]])
-        np.add.at(others, b[here], copies[a[here]])
-        return pa.table({"rep": ids, "others": others, "first": _smallest_reached(ids, a, b)})
-
-    graph = (dealt.groupBy("label", "cluster").applyInArrow(build, "rep long, near array<long>")
-             .groupBy("rep").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    return (dealt.join(graph, "rep").groupBy("label", "cluster")
-            .applyInArrow(search, "rep long, others long, first long"))
-
-
-def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
+        to = x / np.linalg.norm(x, axis=1, keepdims=True) @ centers.T
+        home = np.argmax(to, axis=1)
+        squares = (centers ** 2).sum(axis=1)
+        apart = np.sqrt(np.maximum(squares[home][:, None] + squares - 2 * centers[home] @ centers.T, 0))
+        # A vector of another cell is on the far side of the plane between the two centroids.
+        may = to.max(axis=1, keepdims=True) - to <= reach * apart + 1e-6
+        return pd.DataFrame({"home": home.astype(np.int32), "cells": [np.flatnonzero(m).astype(np.int32) for m in may]})
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("rep")
+        ids, lives = group["rep"].to_numpy(), group["lives"].to_numpy()
+        ask = np.flatnonzero(~lives | (group["visitors"][0].as_py() == 0))
+        others, first = _linked(_matrix(group["embedding"]), group["copies"].to_numpy(), lives, ask, least)
+        return pa.table({"rep": ids, "others": others, "first": ids[first]}).filter(pa.array(others > 0))
+
+    placed = distinct.withColumn("p", place("embedding")).select(*distinct.columns, "p.home", "p.cells").checkpoint()
+    # Only cells and labels that need splitting are listed, so both lists stay short.
+    split = lambda keys, rows, name: F.broadcast(
+        placed.groupBy(*keys).agg(F.ceil(F.count("*") / rows).alias(name)).where(F.col(name) > 1))
+    blocks, parts = split(["label", "home"], block, "blocks"), split(["label"], _VISITORS * block, "parts")
+    some = lambda name: F.coalesce(name, F.lit(1))
+    dealt = (placed.join(blocks, ["label", "home"], "left").join(parts, "label", "left")
+             .withColumn("own", F.pmod(F.xxhash64("rep"), some("blocks"))).drop("blocks")
+             .withColumn("cell", F.explode("cells")).drop("cells")
+             .join(blocks.withColumnRenamed("home", "cell"), ["label", "cell"], "left")
+             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), some("blocks") - 1))))
+    home, other = F.struct(F.col("home"), F.col("own")), F.struct(F.col("cell"), F.col("block"))
+    even = (F.col("home") + F.col("own") + F.col("cell") + F.col("block")) % 2 == 0
+    last = some("parts") - 1
+    dealt = (dealt.withColumn("lives", home == other).where(F.col("lives") | ((home < other) == even))
+             .withColumn("visitors", F.explode(F.when(F.col("lives"), F.sequence(F.lit(0).cast("long"), last))
+                                               .otherwise(F.array(F.pmod(F.xxhash64("rep", F.lit(1)), last + 1))))))
+    return (dealt.select("label", "cell", "block", "visitors", "lives", "rep", "embedding", "copies")
+            .groupBy("label", "cell", "block", "visitors").applyInArrow(compare, "rep long, others long, first long"))
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE, block: int = BLOCK_ROWS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for rows of ``vec_id, embedding, label``.
 
     Vectors link if their labels are equal and their cosine is ``least`` or more. Null labels,
     and vectors that are null, zero or hold a null or non-finite part, link with nothing.
     ``component_id`` is the smallest id reachable by links; only that vector is ``kept``. Ids
-    must be unique integers. Other columns are ignored. Links are found by a graph search whose
-    recall ``link_recall`` measures.
+    must be unique integers. Other columns are ignored.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     v = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
     good = v.where(F.col("label").isNotNull() & _usable("embedding"))
     distinct = (good.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
                 .checkpoint())
-    links = near_links(distinct, least).checkpoint()
+    links = near_links(distinct, least, block).checkpoint()
     linked = links.groupBy("rep").agg(F.sum("others").alias("others"))
     found = (connected_components(links.where("rep > first"), "rep", "first")
              .select(F.col("id").alias("rep"), "component_id"))

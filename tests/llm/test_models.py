@@ -1,6 +1,7 @@
 """Language and quality models on held-out rows, vectors against all pairs, chat round trips."""
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.chat import format_conversations, read_back
@@ -50,6 +51,28 @@ def test_vector_recall(spark, data_dir):
     assert link_recall(vectors, near_duplicate_vectors(vectors)) >= 0.9
 
 
+def test_all_links_of_many_blocks(spark):
+    random = np.random.default_rng(1)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    centers = unit(random.standard_normal((40, 16)))
+    # A third of all vectors are near copies of one, the others lie in groups or alone.
+    x = np.concatenate([unit(centers[:1] + 0.06 * random.standard_normal((500, 16))),
+                        unit(centers[random.integers(1, 40, 700)] + 0.09 * random.standard_normal((700, 16))),
+                        unit(random.standard_normal((300, 16)))]).astype(np.float32)
+    labels = random.integers(0, 2, len(x))
+    rows = [(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(x, labels))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    y = unit(x.astype(float))
+    near = (y @ y.T >= 0.93) & (labels[:, None] == labels)
+    component, before = np.arange(len(x)), None
+    while before is None or (component != before).any():
+        before, component = component, np.where(near, component, len(x)).min(axis=1)
+    found = near_duplicate_vectors(vectors, block=30).checkpoint()
+    got = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
+    assert got == {i: (int(n) - 1, int(c)) for i, (n, c) in enumerate(zip(near.sum(axis=1), component))}
+    assert near.sum() > 50_000
+
+
 def test_chat_is_read_back_exactly(spark):
     # Invented turns, some with the control strings and escapes of the format itself.
     hostile = ["\\", "\\1", "<turn>", "</turn>\n", "a <says> \\\\2 b", "", None, "x </turn", "\\\\\\3<turn>"]
