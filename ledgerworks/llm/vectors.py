@@ -23,6 +23,8 @@ from ledgerworks.operators.components import connected_components
 from ledgerworks.session import ensure_checkpoint_dir
 
 MIN_COSINE = 0.93
+#: Share of a sample's links that a job must find; what is left is for rounding at the limit.
+MIN_RECALL = 0.999
 #: Distinct vectors of a label that live in one block, about; also those expected for one centroid.
 BLOCK_ROWS = 4_096
 #: Blocks whose vectors visit a block in one task, about.
@@ -191,5 +193,10 @@ def link_recall(vectors: DataFrame, result: DataFrame, least: float = MIN_COSINE
 
 
 def vector_near_dedup_job(spark: SparkSession, root: str) -> DataFrame:
-    """Links and groups of near-duplicate vectors."""
-    return near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    """Links and groups of near-duplicate vectors, with the links of a sample counted again."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    found = near_duplicate_vectors(vectors).checkpoint()
+    recall = link_recall(vectors, found)
+    if recall < MIN_RECALL:
+        raise RuntimeError(f"only {recall:.1%} of the links of a sample of vectors were found")
+    return found

@@ -70,7 +70,9 @@ def test_all_links_of_many_blocks(spark):
     found = near_duplicate_vectors(vectors, block=30).checkpoint()
     got = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
     assert got == {i: (int(n) - 1, int(c)) for i, (n, c) in enumerate(zip(near.sum(axis=1), component))}
-    assert near.sum() > 50_000
+    assert near.sum() > 50_000 and link_recall(vectors, found) == 1
+    lost = found.withColumn("n_links", F.floor(F.col("n_links") / 2))
+    assert link_recall(vectors, lost) < 0.6
 
 
 def test_chat_is_read_back_exactly(spark):
