@@ -6,8 +6,9 @@ elements in both, and the hash of that part is a signature they share. Sizes are
 bands, each with its own number of parts; a set also signs in the band of the largest set it
 can be similar to. No similar pair can be missed.
 
-Signatures travel packed by hash bucket, and only groups of documents that share one leave
-the bucket. Equal sets are one document there. Similar sets even share many signatures, at
+Of equal sets only the first document is signed. Signatures travel packed by hash bucket, and
+only groups of documents that share one leave the bucket. Signatures that very many documents
+share are found in a sample and grouped by Spark instead, so no bucket grows with them. Similar sets even share many signatures, at
 least ``need`` of them. So a document with fewer drops out, and the others can leave their
 largest groups up to that number: the smallest group of a similar pair always keeps both. That
 removes documents that merely have a common passage. In each group everything is first compared
@@ -35,6 +36,10 @@ from ledgerworks.session import ensure_checkpoint_dir, scratch_folder
 BUCKET_BYTES = 32 << 20
 #: Members of a group that all others are compared with first.
 PARTNERS = 8
+#: Documents with one signature from which on it has no place in a bucket, about.
+FREQUENT = 100_000
+#: Copies up to this number are sent to every task, so that the texts stay where they are.
+_FEW_COPIES = 500_000
 SKETCH = [f"s{i}" for i in range(16)]
 _BAND_RATIO = 1.6
 
@@ -95,17 +100,58 @@ def _describe(docs: DataFrame, kind: str) -> DataFrame:
     return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, digest long")
 
 
-def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str) -> DataFrame:
+def _signed(texts: pa.Array, scheme: SignatureScheme) -> tuple[list, list, np.ndarray, np.ndarray]:
+    """The shingle sets, their bands (set, band, need, signatures), all signatures, and the band of each."""
+    sets = shingle_sets(texts)
+    bands = [(i, *band) for i, x in enumerate(sets) if len(x) for band in scheme.signatures(x)]
+    signed = np.concatenate([*[b[3] for b in bands], np.zeros(0, np.uint64)])
+    return sets, bands, signed, np.repeat(np.arange(len(bands)), [len(b[3]) for b in bands])
+
+
+def _frequent_signatures(docs: DataFrame, scheme: SignatureScheme, least: int) -> np.ndarray:
+    """All signatures of ``least`` documents or more, and some of fewer, by counts in a sample."""
+    share = min(1.0, 100 / least)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(_signed(batch["text"], scheme)[2].view(np.int64))], ["signature"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
+    rows = (sample.select("text").mapInArrow(sign, "signature long").groupBy("signature").count()
+            .where(F.col("count") >= max(2, share * least / 2)).select("signature").collect())
+    return np.array([r[0] for r in rows], np.int64).view(np.uint64)
+
+
+def _frequent_groups(docs: DataFrame, scheme: SignatureScheme, frequent: np.ndarray) -> DataFrame:
+    """The groups of documents that share one of the ``frequent`` signatures, a row for each member."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches):
+            sets, bands, signed, owner = _signed(batch["text"], scheme)
+            at = np.flatnonzero(np.isin(signed, frequent))
+            ids = np.array(batch["doc_id"].to_pylist(), np.int64)
+            about = np.array([(ids[b[0]], len(sets[b[0]]), b[1], b[2]) for b in bands], np.int64).reshape(-1, 4)[owner[at]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signed[at].view(np.int64)), *[pa.array(np.ascontiguousarray(c)) for c in about.T]], names)
+
+    names = ["signature", "doc_id", "size", "band", "need"]
+    rows = docs.select("doc_id", "text").mapInArrow(sign, ", ".join(f"{n} long" for n in names)).checkpoint()
+    groups = (rows.groupBy("signature").agg(F.bit_xor(F.xxhash64("doc_id")).alias("group_id"), F.count("*").alias("members"))
+              .where("members > 1"))
+    return (rows.join(F.broadcast(groups), "signature")
+            .select("group_id", *names[1:], "members", F.lit(1).cast("long").alias("weight")))
+
+
+def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str, most: int = FREQUENT) -> DataFrame:
     """``group_id, doc_id, size``: groups of different sets, two of them at least for every similar pair."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(size // BUCKET_BYTES) + 1
+    size, count = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    buckets = int((size or 0) // BUCKET_BYTES) + 1
+    frequent = _frequent_signatures(docs, scheme, most) if count >= most else np.zeros(0, np.uint64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            sets = shingle_sets(batch["text"])
-            bands = [(i, *band) for i, x in enumerate(sets) if len(x) for band in scheme.signatures(x)]
-            signed = np.concatenate([*[b[3] for b in bands], np.zeros(0, np.uint64)])
-            owner = np.repeat(np.arange(len(bands)), [len(b[3]) for b in bands])
+            sets, bands, signed, owner = _signed(batch["text"], scheme)
+            rare = ~np.isin(signed, frequent)
+            signed, owner = signed[rare], owner[rare]
             bucket = (signed % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -157,8 +203,10 @@ def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str) -> DataFram
     shared = ["group_id", "doc_id", "size", "band", "need", "members", "weight"]
     packed = docs.select("doc_id", "text").mapInArrow(
         sign, "bucket long, " + ", ".join(f"{n} binary" for n in names[1:]))
-    found = (packed.groupBy("bucket").applyInArrow(match, ", ".join(f"{n} long" for n in shared))
-             .groupBy(*shared[:-1]).agg(F.sum("weight").alias("weight")))
+    found = packed.groupBy("bucket").applyInArrow(match, ", ".join(f"{n} long" for n in shared))
+    if len(frequent):
+        found = found.unionByName(_frequent_groups(docs, scheme, frequent))
+    found = (found.groupBy(*shared[:-1]).agg(F.sum("weight").alias("weight")))
     largest = (Window.partitionBy("doc_id", "band").orderBy(F.desc("members"), "group_id")
                .rowsBetween(Window.unboundedPreceding, 0))
     return (found.withColumn("left", F.sum("weight").over(largest)).where("left >= need")
@@ -204,7 +252,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 75, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document with a ``doc_id``.
 
     Documents link when their sets of 5-word shingles have a Jaccard similarity of ``percent``
@@ -218,7 +266,13 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     ensure_checkpoint_dir(spark)
     described = _describe(docs, kind).checkpoint()
     scheme = SignatureScheme(percent)
-    groups = _candidates(docs, scheme, kind).checkpoint()
+    equal = (described.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("a"))
+             .join(described, ["n_shingles", "digest"]).where("a < doc_id").select("a", F.col("doc_id").alias("b"))
+             .checkpoint())
+    copies = equal.select(F.col("b").alias("doc_id"))
+    copies = F.broadcast(copies) if equal.count() <= _FEW_COPIES else copies
+    docs = docs.join(copies, "doc_id", "left_anti")
+    groups = _candidates(docs, scheme, kind, frequent).checkpoint()
     path = scratch_folder(spark, "candidate-texts")
     (_with_sketch(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"))
      .write.option("compression", "zstd").parquet(path))
@@ -243,8 +297,6 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     apart = (F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component_id") != F.col("two.component_id"))
     rest = (member.alias("one").join(member.alias("two"), same_group & apart & _may_be_similar(scheme))
             .select(*pair).distinct())
-    equal = (described.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("a"))
-             .join(described, ["n_shingles", "digest"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")))
     links = links.unionByName(_similar(rest, texts, percent)).unionByName(equal)
     found = connected_components(links, "a", "b").select(F.col("id").alias("doc_id"), "component_id")
     return (described.join(found, "doc_id", "left")

@@ -1,6 +1,7 @@
 """Line, near-copy and passage removal against plain versions of the same rules."""
 from itertools import combinations
 
+from ledgerworks.llm import jaccard
 from ledgerworks.llm.jaccard import similar_documents
 from ledgerworks.llm.line_dedup import drop_repeated_lines
 from ledgerworks.llm.substrings import remove_repeated_passages
@@ -34,11 +35,26 @@ def test_near_copies(odd_docs, texts):
         for a, b in combinations(sets, 2):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 component[a] = component[b] = min(component[a], component[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(odd_docs).collect()}
-    assert got == {i: (len(s), component[i]) for i, s in sets.items()}
+    # The second time, any signature of two documents counts as frequent.
+    for found in (similar_documents(odd_docs), similar_documents(odd_docs, frequent=2)):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()}
+        assert got == {i: (len(s), component[i]) for i, s in sets.items()}
     assert len(set(component.values())) < len(sets) - 2
 
 
+def test_copies_are_signed_once(spark, monkeypatch):
+    signed, candidates = [], jaccard._candidates
+
+    def count(docs, *rest):
+        signed.extend(r.doc_id for r in docs.collect())
+        return candidates(docs, *rest)
+
+    monkeypatch.setattr(jaccard, "_candidates", count)
+    docs = spark.range(40).selectExpr("id AS doc_id", "if(id % 20 = 7, 'one two three four five six', 'a b c d e f g') AS text")
+    assert {r.component_id for r in similar_documents(docs).collect()} == {0, 7}
+    assert sorted(signed) == [0, 7]
+
+
 def test_passages(odd_docs, texts):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
