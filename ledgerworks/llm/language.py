@@ -28,7 +28,7 @@ FAMILIES = {
     "indic": ["bn", "gu", "hi", "mr", "ne", "pa", "ur"],
 }
 UNKNOWN = "und"
-#: Expected number of labelled documents of each language used for training, at most.
+#: Expected number of different labelled texts of each language used for training, at most.
 SAMPLE_PER_LANGUAGE = 1_000
 DIMENSIONS = 2_048
 _LETTER = re.compile(r"[^\W\d_]")
@@ -91,8 +91,13 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is missing or the text has no letter are left out."""
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    usable = usable.withColumn("hash", F.xxhash64("text"))
+    # Sampling up to a hash is repeatable and needs no sort. Copies of a text count once, and the
+    # smallest hash is always in.
+    found = usable.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"), F.min("hash").alias("least"))
+    last = {r["lang"]: max(r["least"], min((1 << 64) * per_language // r["n"], (1 << 64) - 1) - (1 << 63))
+            for r in found.collect()}
+    languages = sorted(last)
     if len(languages) < 2:
         return LanguageModel(languages, {})
 
@@ -100,10 +105,8 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([text_features(x) for x in texts], dtype=object)
 
-    # Sampling by a hash of the text is repeatable and needs no sort.
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))])
-    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    sample = (usable.where(picked).select("lang", array_to_vector(features("text")).alias("features"))
+    bound = F.create_map(*[F.lit(x) for item in last.items() for x in item])[F.col("lang")]
+    sample = (usable.where(F.col("hash") <= bound).dropDuplicates(["lang", "hash"]).select("lang", array_to_vector(features("text")).alias("features"))
               .repartition(labelled.sparkSession.sparkContext.defaultParallelism).persist())
     family = {x: _family(x) for x in languages}
     families = sorted(set(family.values()))

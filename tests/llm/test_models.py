@@ -24,6 +24,14 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert {r.lang_pred for r in identify_language(odd_docs, train_language_model(no_docs)).collect()} == {"und"}
 
 
+def test_language_with_few_texts_copied_often(spark):
+    # Made-up texts, one of them copied very often.
+    rows = [("the quick brown fox and the lazy dog", "en")] * 20 + [("der schnelle braune Fuchs und der faule Hund", "de")] * 2_000
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = identify_language(docs.distinct(), train_language_model(docs, per_language=1))
+    assert found.where("lang = lang_pred").count() == 2
+
+
 def test_quality(spark, odd_docs, no_docs, data_dir):
     assert text_statistics("a b c a b c d\nx #\nx #\n \n")[:5] == (11, 11, 2, 1, 6)
     assert text_statistics(None)[:5] == (0, 0, 0, 0, 0)
