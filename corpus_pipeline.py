@@ -3,6 +3,7 @@
 Documents without a recognisable language go, then lines repeated across documents, then all
 but one of each group of near copies, then long passages that an earlier document has. What is
 left is packed into token sequences. Every stage is written out and read again by the next.
+Repeated rows count once, and every document has an id of its own from the first stage on.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from ledgerworks.llm.language import UNKNOWN, identify_language, train_language_
 from ledgerworks.llm.line_dedup import drop_repeated_lines
 from ledgerworks.llm.packing import packed_pieces
 from ledgerworks.llm.substrings import remove_repeated_passages
-from ledgerworks.session import scratch_folder
+from ledgerworks.session import ensure_checkpoint_dir, scratch_folder
 
 #: Below this score the language was little more than a guess at both steps.
 MIN_LANGUAGE_SCORE = 0.35
@@ -29,8 +30,28 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     return docs.select(columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and text, each with a different id.
+
+    Rows without an id, and all but one of the different texts under the same id, get a large id
+    made from what they hold.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    made = lambda *held: F.lit(1 << 62) + F.xxhash64(*held).bitwiseAND(F.lit((1 << 62) - 1))
+    docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made("text")))
+    repeated = (docs.groupBy("doc_id").agg(F.count("*").alias("_rows"), F.min(F.xxhash64("text")).alias("_first"))
+                .where("_rows > 1").checkpoint())
+    if repeated.isEmpty():
+        return docs
+    again = docs.join(repeated, "doc_id")
+    own = F.when(F.xxhash64("text") == F.col("_first"), F.col("doc_id")).otherwise(made("doc_id", "text"))
+    return (docs.join(repeated, "doc_id", "left_anti")
+            .unionByName(again.withColumn("doc_id", own).select(docs.columns).dropDuplicates(["doc_id"])))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters or fit none of the corpus's languages."""
+    """Drop repeated rows, and documents that have no letters or fit none of the corpus's languages."""
+    docs = with_own_ids(docs)
     found = identify_language(docs, train_language_model(docs))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
