@@ -1,9 +1,10 @@
 """Conversations as training texts of bounded length, with a mask of what to learn.
 
-A conversation is cut between turns by the running sum of its tokens. Every text keeps the
-system turn and repeats a little history; the mask covers each assistant turn once, in the
-text where it is new. Turns are marked by control strings, and the same strings inside a turn
-are escaped, so a text can be read back exactly. All steps are built-in column functions.
+A conversation is cut between turns by the running sum of its tokens, control strings
+included. Every text keeps the system turn and repeats a little history; the mask covers each
+assistant turn once, in the text where it is new. Turns are marked by control strings, and the
+same strings inside a turn are escaped, so a text can be read back exactly. All steps are
+built-in column functions.
 """
 
 from __future__ import annotations
@@ -51,7 +52,9 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS,
                      F.coalesce("text", F.lit("")).alias("text"))
     whole = Window.partitionBy("conv_id")
     ordered = whole.orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    t = (t.withColumn("tokens", F.regexp_count("text", F.lit(_TOKEN)).cast("long"))
+    head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(SAYS))
+    formatted = F.concat(head, escape(F.col("text")), F.lit(CLOSE))
+    t = (t.withColumn("tokens", F.regexp_count(formatted, F.lit(_TOKEN)).cast("long"))
          .withColumn("pos", F.row_number().over(ordered))
          .withColumn("end", F.sum("tokens").over(ordered)))
     t = t.withColumn("is_system", (F.col("pos") == 1) & (F.col("role") == "system"))
@@ -69,7 +72,6 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS,
     recent = ((F.col("span_end") - F.col("end") + F.col("tokens") <= history) & (F.col("span") < F.col("last")))
     windows = (F.when(F.col("is_system"), F.sequence("span", "last"))
                .when(recent, F.array(F.col("span"), F.col("span") + 1)).otherwise(F.array("span")))
-    head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(SAYS))
     t = (t.select("conv_id", "pos", "span", "role", head.alias("head"), escape(F.col("text")).alias("body"),
                   F.explode(windows).alias("window"))
          .withColumn("piece", F.concat("head", "body", F.lit(CLOSE + "\n"))))

@@ -1,5 +1,6 @@
 """Language and quality models on held-out rows, vectors against all pairs, chat round trips."""
 import math
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -83,6 +84,15 @@ def test_all_links_of_many_blocks(spark):
     assert link_recall(vectors, lost) < 0.6
 
 
+def test_chat_texts_stay_within_the_budget(spark):
+    # Made-up turns of one word or none.
+    rows = [(1, 0, "system", "be brief")] + [(1, i, "assistant" if i % 2 else "user", "yes" if i % 3 else "") for i in range(1, 200)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    texts = [r.text for r in format_conversations(turns, budget=150, history=30).collect()]
+    assert max(len(re.findall(r"\w+|[^\w\s]", text)) for text in texts) <= 150
+    assert max(text.count("<turn>") for text in texts) > 5
+
+
 def test_chat_is_read_back_exactly(spark):
     # Invented turns, some with the control strings and escapes of the format itself.
     hostile = ["\\", "\\1", "<turn>", "</turn>\n", "a <says> \\\\2 b", "", None, "x </turn", "\\\\\\3<turn>"]
