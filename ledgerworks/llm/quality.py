@@ -125,6 +125,11 @@ def _threshold(scored: DataFrame, labels: DataFrame) -> float:
     return float(np.argmax(gain)) / _BINS
 
 
+def _sampled_hashes(documents: int) -> int:
+    """How many of a million hash values the forest's sample takes: one at least, however many documents."""
+    return max(1, int(min(1.0, TREES * TREE_ROWS / max(documents, 1)) * 1_000_000))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: the rule counts, ``base_failed``, ``anomaly`` (0 to 1) and ``kept``.
 
@@ -143,8 +148,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
              .withColumn("base_failed", (n < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n))
              .checkpoint())
     passed = stats.where(~F.col("base_failed"))
-    share = min(1.0, TREES * TREE_ROWS / max(passed.count(), 1))
-    sample = (passed.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = (passed.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < _sampled_hashes(passed.count()))
               .select("doc_id", *_FEATURES).toPandas().sort_values(["doc_id", *_FEATURES]))
     if sample.empty:
         scored = stats.withColumn("anomaly", F.lit(0.0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks.llm.chat import format_conversations, read_back
 from ledgerworks.llm.language import held_out, identify_language, language_job, train_language_model
-from ledgerworks.llm.quality import judge_quality, text_statistics
+from ledgerworks.llm.quality import _sampled_hashes, judge_quality, text_statistics
 from ledgerworks.llm.vectors import link_recall, near_duplicate_vectors
 
 
@@ -45,6 +45,10 @@ def test_quality(spark, odd_docs, no_docs, data_dir):
     assert judge_quality(no_docs, labels).count() == 0
 
 
+def test_forest_has_a_sample_of_any_table():
+    assert [_sampled_hashes(n) for n in (0, 256_000, 10 ** 12)] == [1_000_000, 100_000, 1]
+
+
 def test_vectors(spark):
     near = [math.cos(0.1), math.sin(0.1)]
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, near, 1), (4, [0.0, 1.0], 1), (5, [1.0, 0.0], 2),
