@@ -80,7 +80,7 @@ def test_all_links_of_many_blocks(spark):
     component, before = np.arange(len(x)), None
     while before is None or (component != before).any():
         before, component = component, np.where(near, component, len(x)).min(axis=1)
-    found = near_duplicate_vectors(vectors, block=30).checkpoint()
+    found = near_duplicate_vectors(vectors, block=5).checkpoint()
     got = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
     assert got == {i: (int(n) - 1, int(c)) for i, (n, c) in enumerate(zip(near.sum(axis=1), component))}
     assert near.sum() > 50_000 and link_recall(vectors, found) == 1
