@@ -6,12 +6,13 @@ phrase that turns out frequent had been missed by the sample; phrases that exten
 been counted yet, and another pass counts those, until no pass finds a missed one. A phrase is
 never more frequent than its parts, so no frequent phrase is left out.
 
-Tasks know the proposed phrases by one bit array of fixed size. A phrase that shares its bit with
+Tasks know the proposed phrases by one bit array of bounded size. A phrase that shares its bit with
 a proposed one is counted for nothing, but every count stays exact.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ LONGEST = 4
 #: Phrases inside a longer one with this percentage of their count are part of it.
 INSIDE_PERCENT = 80
 TOP = 2_000
-#: Bits that stand for the proposed phrases. More phrases than that cost time, not exactness.
+#: Most bits that stand for the proposed phrases. More phrases than that cost time, not exactness.
 PROPOSAL_BITS = 1 << 27
 
 _BITMAP = 1 << 15
@@ -96,19 +97,23 @@ def _count_phrases(texts: pa.Array, lang: str, proposed: np.ndarray,
 
 def _counted(docs: DataFrame, proposed: np.ndarray, before: np.ndarray | None, least: int) -> DataFrame:
     """``lang, phrase, count`` of the phrases due in this pass that occur ``least`` times or more."""
-    share = docs.sparkSession.sparkContext.broadcast((proposed, before))
+    packed = [None if bits is None else zlib.compress(bits, 1) for bits in (proposed, before)]
+    share = docs.sparkSession.sparkContext.broadcast(packed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        proposals = [None if bits is None else np.frombuffer(zlib.decompress(bits), np.uint8) for bits in share.value]
         for batch in by_text_size(batches, limit=_BATCH_BYTES):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for phrases, counts in _count_phrases(texts, lang, *share.value):
+                for phrases, counts in _count_phrases(texts, lang, *proposals):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.string()),
                          pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
 
-    return (docs.mapInArrow(count, "lang string, phrase string, count long")
-            .groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least).checkpoint())
+    counted = (docs.mapInArrow(count, "lang string, phrase string, count long")
+               .groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least).checkpoint())
+    share.unpersist()
+    return counted
 
 
 def _with_missed(phrases: DataFrame, proposed: np.ndarray) -> np.ndarray | None:
@@ -159,7 +164,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col("text").isNotNull()).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(sample * 1_000_000))
-    _, proposed = _close(drawn, np.zeros(PROPOSAL_BITS // 8, np.uint8), max(2, int(min_count * sample / 2)))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(PROPOSAL_BITS, max(_BITMAP, 1 << (size // 8).bit_length()))
+    _, proposed = _close(drawn, np.zeros(bits // 8, np.uint8), max(2, int(min_count * sample / 2)))
     return _close(texts, proposed, min_count)[0]
 
 
