@@ -37,7 +37,7 @@ TOP = 2_000
 PROPOSAL_BITS = 1 << 27
 
 _BITMAP = 1 << 15
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def _hashes(words: pa.Array, lang: str) -> np.ndarray:
@@ -107,7 +107,7 @@ def _counted(docs: DataFrame, proposed: np.ndarray, before: np.ndarray | None, l
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 for phrases, counts in _count_phrases(texts, lang, *proposals):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.string()),
+                        [pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases.cast(pa.string()),
                          pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
 
     counted = (docs.mapInArrow(count, "lang string, phrase string, count long")
