@@ -41,9 +41,8 @@ _BATCH_BYTES = 4 << 20
 
 
 def _hashes(words: pa.Array, lang: str) -> np.ndarray:
-    seed = xxhash.xxh3_64_intdigest(lang)
-    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words.cast(pa.binary()).to_pylist()),
-                       np.uint64, len(words))
+    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
+    return mix(own + np.uint64(xxhash.xxh3_64_intdigest(lang)))
 
 
 def _longer(keys: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
@@ -56,6 +55,18 @@ def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
 
 
+def _distinct(at: np.ndarray, starts: np.ndarray, n: int, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each different phrase of ``n`` numbered words, and how many starts have it."""
+    code, codes = at[starts], known
+    for i in range(1, n):
+        if codes * known >= 1 << 63:
+            code = np.unique(code, return_inverse=True)[1]
+            codes = len(starts)
+        code, codes = code * known + at[starts + i], codes * known
+    _, first, counts = np.unique(code, return_index=True, return_counts=True)
+    return starts[first], counts
+
+
 def _count_phrases(texts: pa.Array, lang: str, proposed: np.ndarray,
                    before: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Phrases and their counts: those whose parts are all ``proposed``, but not all ``before``.
@@ -72,27 +83,19 @@ def _count_phrases(texts: pa.Array, lang: str, proposed: np.ndarray,
         yield pa.array([""], known.type), counts.sum(keepdims=True)
         yield known.filter(pa.array(counts > 0)), counts[counts > 0]
     hashes = _hashes(known, lang)[at]
-    # At each place: the key and number of the phrase that starts there, and in which proposals it is.
-    keys, number = hashes, at
+    # At each place: the key of the phrase that starts there, and whether it was or is proposed.
+    keys = hashes
     now = is_word & _holds(proposed, keys)
-    then = None if before is None else is_word & _holds(before, keys)
+    then = np.zeros(len(at), bool) if before is None else is_word & _holds(before, keys)
     for n in range(2, LONGEST + 1):
-        keys = _longer(keys, hashes, n)
-        now = now[:-1] & now[1:]
-        places = np.flatnonzero(now)
-        if not len(places):
-            return
-        _, first, which = np.unique(number[places] * len(known) + at[places + n - 1],
-                                    return_index=True, return_inverse=True)
-        number = np.zeros(len(now), np.int64)
-        number[places] = which
-        counts, starts = np.bincount(which), places[first]
-        if then is not None:
-            then = then[:-1] & then[1:]
-            counts, starts = counts[~then[starts]], starts[~then[starts]]
-            then &= _holds(before, keys)
-        now &= _holds(proposed, keys)
+        now, then = now[:-1] & now[1:], then[:-1] & then[1:]
+        starts, counts = _distinct(at, np.flatnonzero(now & ~then), n, len(known))
         yield pc.binary_join_element_wise(*[known.take(pa.array(at[starts + i])) for i in range(n)], " "), counts
+        if n < LONGEST and now.any():
+            keys = _longer(keys, hashes, n)
+            now &= _holds(proposed, keys)
+            if before is not None:
+                then &= _holds(before, keys)
 
 
 def _counted(docs: DataFrame, proposed: np.ndarray, before: np.ndarray | None, least: int) -> DataFrame:
@@ -109,6 +112,7 @@ def _counted(docs: DataFrame, proposed: np.ndarray, before: np.ndarray | None, l
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases.cast(pa.string()),
                          pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
+            pa.default_memory_pool().release_unused()
 
     counted = (docs.mapInArrow(count, "lang string, phrase string, count long")
                .groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least).checkpoint())
