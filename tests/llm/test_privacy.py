@@ -89,7 +89,7 @@ def test_terms_that_reveal_an_address_go(spark, letters):
         for row in sanitise(docs, generalise=share, remove=2).collect():
             found |= {letters[row.doc_id][s.start:s.end].lower() for s in row.terms}
         assert found == expected
-    clean = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    clean = {r.doc_id: r.text for r in sanitise(docs, remove=0.9).collect()}
     general = {r.doc_id: r.text for r in sanitise(docs, remove=2).collect()}
     end = len(letters)
     assert general[end - 4] == "we met [name]. and ([name])!" and clean[end - 4] == "we met . and ()!"
