@@ -122,22 +122,29 @@ def revealing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = MIN_C
     mentions = _mentions(found.where(F.col("doc_id").isNotNull()))
     near = mentions.select("doc_id", "entity", F.xxhash64("terms").alias("context"),
                            F.explode(F.array_distinct("terms")).alias("term"))
-    together = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"),
-                                                  F.count_distinct("doc_id").alias("together"))
-    together.where(F.col("contexts") >= min_contexts).write.parquet(f"{root}/together")
-    together = spark.read.parquet(f"{root}/together")
-    if together.isEmpty():
-        return spark.createDataFrame([], "term string, disclosure double")
+    total = F.lit(docs.select(F.count_distinct("doc_id")).first()[0])
+    # What a term held by ``with_term`` documents tells about an entity.
+    shared = F.log2(F.col("together") * total / (F.col("with_entity") * F.col("with_term")))
+    told = shared / F.log2(total / F.col("with_entity"))
+
     entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
+    together = (near.groupBy("entity", "term")
+                .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
+                .where(F.col("contexts") >= min_contexts))
+    # Documents with the term near any entity are some of those that hold it, so they bound what it
+    # can tell. That leaves out everyday words before the whole corpus is searched for the rest.
+    somewhere = near.groupBy("term").agg(F.count_distinct("doc_id").alias("with_term"))
+    likely = (together.join(entities.where(F.col("with_entity") < total), "entity").join(somewhere, "term")
+              .where(told >= generalise).drop("with_term"))
+    likely.write.parquet(f"{root}/likely")
+    likely = spark.read.parquet(f"{root}/likely")
+    if likely.isEmpty():
+        return spark.createDataFrame([], "term string, disclosure double")
     # A written table has a known size: Spark broadcasts it if it is small, and shuffles it if not.
-    together.select("term").distinct().write.parquet(f"{root}/terms")
+    likely.select("term").distinct().write.parquet(f"{root}/terms")
     held = docs_with_terms(docs, spark.read.parquet(f"{root}/terms"))
     terms = held.groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(docs.select(F.count_distinct("doc_id")).first()[0])
-    shared = F.log2(F.col("together") * total / (F.col("with_entity") * F.col("with_term")))
-    own = F.log2(total / F.col("with_entity"))
-    return (together.join(entities, "entity").join(terms, "term")
-            .where(F.col("with_entity") < total).groupBy("term").agg(F.max(shared / own).alias("disclosure"))
+    return (likely.join(terms, "term").groupBy("term").agg(F.max(told).alias("disclosure"))
             .where(F.col("disclosure") >= generalise))
 
 
