@@ -27,6 +27,7 @@ from ledgerworks import schema as S
 from ledgerworks.functions import parse as P
 from ledgerworks.operators.dedup import distinct_lines
 from ledgerworks.operators.numbering import number_rows
+from ledgerworks.plans.keys import KeyRegister, delivered_product_codes, delivered_warehouse_names
 from ledgerworks.plans.reports import low_stock
 from ledgerworks.sources import tables
 
@@ -131,16 +132,25 @@ def movement_batch(incoming: DataFrame, products: DataFrame, warehouses: DataFra
 _PRODUCT_KEYS = ["product_code", "product_name", "category", "unit_price", "reorder_level"]
 
 
-def check_product_lines(incoming: DataFrame, products: DataFrame) -> DataFrame:
+def _flag_lines(lines: DataFrame, flagged: DataFrame | None, name: str) -> DataFrame:
+    """``lines`` with a column that is true for the ``flagged`` ones and null for all others."""
+    if flagged is None:
+        return lines.withColumn(name, F.lit(None).cast("boolean"))
+    return lines.join(flagged.select(*LINE, F.lit(True).alias(name)), LINE, "left")
+
+
+def check_product_lines(incoming: DataFrame, products: DataFrame, reused: DataFrame | None = None) -> DataFrame:
     """Distinct raw product lines with parsed fields and their violations.
 
+    ``reused`` names lines whose code is known to be taken by an earlier delivery.
+
     The payload is parsed into a variant, so a field's JSON kind (string,
     integer, decimal, null, absent) is known exactly and nothing is guessed
     from text.
     """
-    lines = distinct_lines(incoming)
+    lines = _flag_lines(distinct_lines(incoming), reused, "key_reused")
     doc = F.try_parse_json("payload")
-    parsed = lines.select(*ARRIVAL, doc.alias("doc"))
+    parsed = lines.select(*ARRIVAL, "key_reused", doc.alias("doc"))
     is_object = F.coalesce(P.json_kind(F.col("doc")).startswith("OBJECT"), F.lit(False))
     cols = [F.col("*"), is_object.alias("is_object")]
     for key in _PRODUCT_KEYS:
@@ -192,7 +202,7 @@ def check_product_lines(incoming: DataFrame, products: DataFrame) -> DataFrame:
                    "length", "product_code"),
         _violation(obj & (F.length("v_name") > S.MAX_PRODUCT_NAME), "length", "product_name"),
         _violation(obj & (F.length("v_category") > S.MAX_CATEGORY), "length", "category"),
-        _violation(obj & (F.col("code_stored").isNotNull() | (F.col("code_lines") > 1)),
+        _violation(obj & (F.col("code_stored").isNotNull() | (F.col("code_lines") > 1) | F.col("key_reused").isNotNull()),
                    "unique", "product_code"),
     ]
     return parsed.withColumn("violations", _collect(checks))
@@ -219,9 +229,12 @@ def product_batch(incoming: DataFrame, products: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouses
 
-def check_warehouse_lines(incoming: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Distinct raw warehouse lines with their violations."""
-    lines = distinct_lines(incoming)
+def check_warehouse_lines(incoming: DataFrame, warehouses: DataFrame, reused: DataFrame | None = None) -> DataFrame:
+    """Distinct raw warehouse lines with their violations.
+
+    ``reused`` names lines whose name is known to be taken by an earlier delivery.
+    """
+    lines = _flag_lines(distinct_lines(incoming), reused, "key_reused")
     stored = warehouses.select("warehouse_name", F.lit(True).alias("name_stored")).distinct()
     repeats = (lines.where(F.col("warehouse_name").isNotNull()).groupBy("warehouse_name")
                .agg(F.count(F.lit(1)).alias("name_lines")))
@@ -230,7 +243,7 @@ def check_warehouse_lines(incoming: DataFrame, warehouses: DataFrame) -> DataFra
         _violation(F.col("warehouse_name").isNull(), "required", "warehouse_name"),
         _violation(F.length("warehouse_name") > S.MAX_WAREHOUSE_NAME, "length", "warehouse_name"),
         _violation(F.length("city") > S.MAX_CITY, "length", "city"),
-        _violation(F.col("name_stored").isNotNull() | (F.col("name_lines") > 1),
+        _violation(F.col("name_stored").isNotNull() | (F.col("name_lines") > 1) | F.col("key_reused").isNotNull(),
                    "unique", "warehouse_name"),
     ]
     return checked.withColumn("violations", _collect(checks))
@@ -258,11 +271,11 @@ def warehouse_batch(incoming: DataFrame, warehouses: DataFrame) -> DataFrame:
 class LoadRegister:
     """Bookkeeping of one stored table's loads: accepted rows, quarantine, published loads.
 
-    Every read is bounded by the work at hand, not by the table's history:
-    registered lines are looked up within the incoming batch-id range, the
-    next id comes from the high-water mark of published loads plus the stored
-    rows above it (Parquet statistics skip every older row group), and
-    publishing looks only at loads without a published mark.
+    Every load has a folder of its own among the accepted and refused lines, and a row in a small
+    log that names its range of batches. So a load opens only the folders of loads that hold
+    batches like its own, and of those not yet published. The next id comes from the high-water
+    mark of published loads plus the stored rows above it (Parquet statistics skip every older
+    row group).
     """
 
     def __init__(self, spark: SparkSession, root: str, table: str):
@@ -272,32 +285,34 @@ class LoadRegister:
         base = f"{root.rstrip('/')}/_loads/{table}"
         self.accepted_path = f"{base}/accepted"
         self.quarantine_path = f"{base}/quarantine"
+        self.begun_path = f"{base}/begun"
         self.published_path = f"{base}/published"
+        self.keys_path = f"{base}/keys"
         self.declared = S.STORED_TABLES[table]
 
-    def _read(self, path: str, schema) -> DataFrame:
-        return tables.read_or_empty(self.spark, path, schema)
+    def _read(self, path: str, schema, loads: list[str] | None) -> DataFrame:
+        rows = tables.read_or_empty(self.spark, path, schema.add("load_id", T.StringType()))
+        return rows if loads is None else rows.where(F.col("load_id").isin(loads))
 
-    def accepted(self) -> DataFrame:
-        schema = T.StructType([T.StructField("batch_id", T.LongType()),
-                               T.StructField("line_no", T.IntegerType())]
-                              + list(self.declared.fields)
-                              + [T.StructField("load_id", T.StringType())])
-        return self._read(self.accepted_path, schema)
+    def accepted(self, loads: list[str] | None = None) -> DataFrame:
+        """Accepted lines with their ids, of all loads or of the given ones."""
+        schema = T.StructType.fromDDL("batch_id long, line_no int")
+        return self._read(self.accepted_path, T.StructType([*schema.fields, *self.declared.fields]), loads)
 
-    def quarantine(self) -> DataFrame:
-        schema = T.StructType([T.StructField("batch_id", T.LongType()),
-                               T.StructField("line_no", T.IntegerType()),
-                               T.StructField("rule", T.StringType()),
-                               T.StructField("column_name", T.StringType()),
-                               T.StructField("load_id", T.StringType())])
-        return self._read(self.quarantine_path, schema)
+    def quarantine(self, loads: list[str] | None = None) -> DataFrame:
+        """Broken rules of refused lines, of all loads or of the given ones."""
+        schema = T.StructType.fromDDL("batch_id long, line_no int, rule string, column_name string")
+        return self._read(self.quarantine_path, schema, loads)
+
+    def begun(self) -> DataFrame:
+        """One row per load: its id and the batches it covers."""
+        return tables.read_or_empty(self.spark, self.begun_path,
+                                    T.StructType.fromDDL("load_id string, first_batch long, last_batch long"))
 
     def published(self) -> DataFrame:
         """One row per published load: its id and the largest id it appended."""
-        schema = T.StructType([T.StructField("load_id", T.StringType()),
-                               T.StructField("max_id", T.LongType())])
-        return self._read(self.published_path, schema)
+        return tables.read_or_empty(self.spark, self.published_path,
+                                    T.StructType.fromDDL("load_id string, max_id long"))
 
     def stored(self) -> DataFrame:
         return self.spark.read.schema(self.declared).parquet(self.table_path)
@@ -313,25 +328,34 @@ class LoadRegister:
         newer = self.stored().where(F.col(id_column) > F.lit(mark)).agg(F.max(id_column)).first()[0]
         return max(mark, int(newer or 0))
 
-    @staticmethod
-    def batch_range(incoming: DataFrame) -> Column:
-        lo, hi = incoming.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if lo is None:
-            return F.lit(False)
-        return F.col("batch_id").between(F.lit(lo), F.lit(hi))
+    def loads_like(self, incoming: DataFrame) -> list[str]:
+        """The loads whose range of batches meets that of ``incoming``."""
+        first, last = incoming.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if first is None:
+            return []
+        meets = (F.col("last_batch") >= F.lit(first)) & (F.col("first_batch") <= F.lit(last))
+        return [r.load_id for r in self.begun().where(meets).select("load_id").distinct().collect()]
 
-    def pending(self, incoming: DataFrame, in_range: Column | None = None) -> DataFrame:
+    def pending(self, incoming: DataFrame, loads: list[str] | None = None) -> DataFrame:
         """Lines of ``incoming`` not yet registered as accepted or quarantined."""
-        in_range = self.batch_range(incoming) if in_range is None else in_range
-        seen = (self.accepted().where(in_range).select(*LINE)
-                .unionByName(self.quarantine().where(in_range).select(*LINE)))
+        loads = self.loads_like(incoming) if loads is None else loads
+        seen = self.accepted(loads).select(*LINE).unionByName(self.quarantine(loads).select(*LINE))
         return incoming.join(seen, LINE, "left_anti")
 
     def register(self, numbered: DataFrame, violations: DataFrame, load_id: str) -> None:
-        tag = F.lit(load_id).alias("load_id")
-        violations.select(*VIOLATION_COLUMNS, tag).write.mode("append").parquet(self.quarantine_path)
-        (numbered.select(*LINE, *self.declared.fieldNames(), tag)
-         .write.mode("append").parquet(self.accepted_path))
+        """Record a load, its refused lines, and its accepted lines with their ids."""
+        first, last = (numbered.select("batch_id").unionByName(violations.select("batch_id"))
+                       .agg(F.min("batch_id"), F.max("batch_id")).first())
+        if first is None:
+            return
+        self._append([(load_id, first, last)], self.begun(), self.begun_path)
+        of_load = lambda path: f"{path}/load_id={load_id}"
+        violations.select(*VIOLATION_COLUMNS).write.mode("append").parquet(of_load(self.quarantine_path))
+        (numbered.select(*LINE, *self.declared.fieldNames())
+         .write.mode("append").parquet(of_load(self.accepted_path)))
+
+    def _append(self, rows: list[tuple], log: DataFrame, path: str) -> None:
+        self.spark.createDataFrame(rows, log.schema).coalesce(1).write.mode("append").parquet(path)
 
     def publish(self, id_column: str) -> None:
         """Append the rows of registered, unpublished loads that the table lacks, then mark them.
@@ -339,47 +363,51 @@ class LoadRegister:
         A stop after the append but before the mark is repaired by the next
         call: the rows already present are found by id and not appended again.
         """
-        marks = self.published().select("load_id")
-        waiting = self.accepted().join(marks, "load_id", "left_anti")
-        # One row per unpublished load: normally none or one.
-        loads = waiting.groupBy("load_id").agg(F.min(id_column).alias("lo"),
-                                               F.max(id_column).alias("hi")).collect()
-        if not loads:
+        # Normally none or one: loads that stopped before their mark.
+        open_loads = [r.load_id for r in self.begun().join(self.published(), "load_id", "left_anti").collect()]
+        if not open_loads:
             return
-        low = min(r["lo"] for r in loads)
-        present = self.stored().select(id_column).where(F.col(id_column) >= F.lit(low))
-        missing = waiting.join(present, id_column, "left_anti")
-        missing.select(*self.declared.fieldNames()).write.mode("append").parquet(self.table_path)
-        done = self.spark.createDataFrame([(r["load_id"], r["hi"]) for r in loads],
-                                          self.published().schema)
-        done.coalesce(1).write.mode("append").parquet(self.published_path)
-
-    def result(self, incoming: DataFrame, in_range: Column | None = None) -> DataFrame:
+        waiting = self.accepted(open_loads)
+        low = waiting.agg(F.min(id_column)).first()[0]
+        if low is not None:
+            present = self.stored().select(id_column).where(F.col(id_column) >= F.lit(low))
+            missing = waiting.join(present, id_column, "left_anti")
+            missing.select(*self.declared.fieldNames()).write.mode("append").parquet(self.table_path)
+        highest = {r.load_id: r.hi for r in waiting.groupBy("load_id").agg(F.max(id_column).alias("hi")).collect()}
+        self._append([(load, highest.get(load)) for load in open_loads], self.published(), self.published_path)
+
+    def result(self, incoming: DataFrame) -> DataFrame:
         """The registered rows of the lines in ``incoming``, as stored."""
-        in_range = self.batch_range(incoming) if in_range is None else in_range
         lines = incoming.select(*LINE).distinct()
-        return (self.accepted().where(in_range).join(lines, LINE, "left_semi")
+        return (self.accepted(self.loads_like(incoming)).join(lines, LINE, "left_semi")
                 .select(*self.declared.fieldNames()))
 
 
 def _load(spark: SparkSession, root: str, table: str, id_column: str, incoming: DataFrame,
-          check, accept, unique: bool = False) -> DataFrame:
+          check, accept, keys=None) -> DataFrame:
     """Register and publish one load; ``check`` is called only after earlier
-    registered rows are published, so it sees every stored key. With ``unique`` it
-    sees all of ``incoming``, so a key that an earlier, rejected line of the same
-    delivery holds is still a repeated one."""
+    registered rows are published, so it sees every stored key.
+
+    For tables with a unique key, ``keys`` finds the keys of raw lines. Then ``check`` sees all of
+    ``incoming`` and the lines whose key an earlier delivery holds, even if that was refused.
+    """
     register = LoadRegister(spark, root, table)
     register.publish(id_column)
-    in_range = register.batch_range(incoming)
-    pending = register.pending(incoming, in_range)
-    checked = check(incoming).join(pending.select(*LINE).distinct(), LINE, "left_semi") if unique else check(pending)
+    pending = register.pending(incoming)
+    if keys is None:
+        checked = check(pending)
+    else:
+        names, held = KeyRegister(spark, register.keys_path), keys(incoming)
+        checked = check(incoming, names.reused(held)).join(pending.select(*LINE).distinct(), LINE, "left_semi")
     violations = _explode(checked)
     accepted = accept(checked)
     start = register.high_water(id_column)
     numbered = number_rows(accepted, ARRIVAL, id_column, start)
     register.register(numbered, violations, uuid.uuid4().hex)
+    if keys is not None:
+        names.add(held)
     register.publish(id_column)
-    return register.result(incoming, in_range)
+    return register.result(incoming)
 
 
 def load_movement_batch(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
@@ -407,8 +435,8 @@ def load_movement_batch(spark: SparkSession, root: str, incoming: DataFrame) ->
 
 def load_product_batch(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
     """Parse, default, check, number, register and append raw product lines."""
-    def check(lines):
-        return check_product_lines(lines, tables.products(spark, root))
+    def check(lines, reused):
+        return check_product_lines(lines, tables.products(spark, root), reused)
 
     def accept(checked):
         ok = checked.where(F.size("violations") == 0)
@@ -416,19 +444,20 @@ def load_product_batch(spark: SparkSession, root: str, incoming: DataFrame) -> D
                          F.col("v_name").alias("product_name"), F.col("v_category").alias("category"),
                          F.col("v_price").alias("unit_price"), F.col("v_level").alias("reorder_level"))
 
-    return _load(spark, root, "products", "product_id", incoming, check, accept, unique=True)
+    return _load(spark, root, "products", "product_id", incoming, check, accept, delivered_product_codes)
 
 
 def load_warehouse_batch(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
     """Check, number, register and append raw warehouse lines."""
-    def check(lines):
-        return check_warehouse_lines(lines, tables.warehouses(spark, root))
+    def check(lines, reused):
+        return check_warehouse_lines(lines, tables.warehouses(spark, root), reused)
 
     def accept(checked):
         ok = checked.where(F.size("violations") == 0)
         return ok.select(*ARRIVAL, "warehouse_name", "city")
 
-    return _load(spark, root, "warehouses", "warehouse_id", incoming, check, accept, unique=True)
+    return _load(spark, root, "warehouses", "warehouse_id", incoming, check, accept,
+                 delivered_warehouse_names)
 
 
 def load_supplier_batch(spark: SparkSession, root: str, incoming: DataFrame, countries: DataFrame) -> DataFrame:

@@ -1,86 +1,45 @@
 """A stored balance table per (product_id, warehouse_id), maintained by merging increments.
 
-Parquet has no in-place update, so each merge is copy-on-write: the current
-version is full-outer-joined with the increment's per-pair aggregate and written
-as the next version. A merge log records which increment produced which
-version; the current version is the newest logged one, so a merge stopped
-before its log entry leaves no trace, and merging a logged increment again is a
-no-op.
-
-The increment is aggregated to one row per pair before the join (map-side
-partial sums shrink even a hot pair to one row per task), so each merge moves
-at most one row per pair, never the increment's movements.
-
-Layout under ``table_path``: ``version=<n>-<unique>/`` data folders and
-``_merge_log/``. Nothing is overwritten or deleted; a folder left by a merge
-that stopped before logging is simply never read.
+The table is kept in buckets by pair. An increment is reduced to one row per pair first (partial
+sums shrink even a hot pair to one row per task), and only the buckets of those pairs are read
+and rewritten. Each merge is one version of the table, named after its increment, so merging an
+increment again is a no-op and a merge that stopped half-way leaves no trace.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerworks import schema as S
 from ledgerworks.functions import movement as mv
 from ledgerworks.operators.dedup import distinct_movements
-from ledgerworks.sources import tables
-
-BALANCE_SCHEMA = T.StructType([
-    T.StructField("product_id", T.LongType()),
-    T.StructField("warehouse_id", T.LongType()),
-    T.StructField("current_stock", T.LongType()),
-    T.StructField("movements", T.LongType()),
-    T.StructField("last_movement_id", T.LongType()),
-])
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("increment_id", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("folder", T.StringType()),
-])
+from ledgerworks.session import ensure_checkpoint_dir
+from ledgerworks.sources.buckets import BucketTable
 
 PAIR = ["product_id", "warehouse_id"]
+BALANCE_SCHEMA = S.struct(product_id=T.LongType(), warehouse_id=T.LongType(), current_stock=T.LongType(),
+                          movements=T.LongType(), last_movement_id=T.LongType())
 
 
-def _log_path(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/_merge_log"
-
-
-def _version_path(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/version={version}-{uuid.uuid4().hex}"
+def _balances(spark: SparkSession, table_path: str) -> BucketTable:
+    return BucketTable(spark, table_path, BALANCE_SCHEMA, PAIR)
 
 
 def merge_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged increments and the version each produced (empty before the first)."""
-    return tables.read_or_empty(spark, _log_path(table_path), LOG_SCHEMA)
-
-
-def _newest(spark: SparkSession, table_path: str):
-    """The newest log entry (version, folder), or None before the first merge."""
-    return (merge_log(spark, table_path).orderBy(F.col("version").desc())
-            .select("version", "folder").first())
-
-
-def current_version(spark: SparkSession, table_path: str) -> int:
-    """The newest logged version, 0 for an empty table."""
-    newest = _newest(spark, table_path)
-    return int(newest[0]) if newest else 0
+    return _balances(spark, table_path).versions().select(F.col("change").alias("increment_id"), "version")
 
 
 def read_balances(spark: SparkSession, table_path: str) -> DataFrame:
-    """The balance table as of the newest logged merge."""
-    newest = _newest(spark, table_path)
-    if newest is None:
-        return spark.createDataFrame([], BALANCE_SCHEMA)
-    return spark.read.schema(BALANCE_SCHEMA).parquet(newest[1])
+    """The balance table as of the newest merge."""
+    return _balances(spark, table_path).read()
 
 
 def increment_balances(increment: DataFrame) -> DataFrame:
     """One row per pair of the increment's distinct movements."""
-    d = distinct_movements(increment, ["product_id", "warehouse_id", "movement_type", "quantity"])
+    d = distinct_movements(increment, [*PAIR, "movement_type", "quantity"])
     return d.groupBy(*PAIR).agg(
         F.sum(mv.balance_delta()).alias("current_stock"),
         F.count(F.lit(1)).alias("movements"),
@@ -89,26 +48,20 @@ def increment_balances(increment: DataFrame) -> DataFrame:
 
 def merge_increment(spark: SparkSession, table_path: str, increment: DataFrame,
                     increment_id: str) -> bool:
-    """Upsert ``increment`` into the balance table; False when it was merged before.
+    """Add ``increment`` to the balance table; False when it was merged before.
 
     Increments must hold disjoint movements (a movement merged twice under two
     increment ids would count twice).
     """
-    log = merge_log(spark, table_path)
-    if log.where(F.col("increment_id") == F.lit(increment_id)).limit(1).count() > 0:
+    ensure_checkpoint_dir(spark)
+    table = _balances(spark, table_path)
+    if table.has(increment_id):
         return False
-    version = current_version(spark, table_path)
-    old = read_balances(spark, table_path).alias("o")
-    new = increment_balances(increment).alias("n")
-    merged = old.join(new, PAIR, "full_outer").select(
-        *PAIR,
-        (F.coalesce(F.col("o.current_stock"), F.lit(0))
-         + F.coalesce(F.col("n.current_stock"), F.lit(0))).cast("long").alias("current_stock"),
-        (F.coalesce(F.col("o.movements"), F.lit(0))
-         + F.coalesce(F.col("n.movements"), F.lit(0))).cast("long").alias("movements"),
-        F.greatest(F.col("o.last_movement_id"), F.col("n.last_movement_id")).alias("last_movement_id"))
-    folder = _version_path(table_path, version + 1)
-    merged.write.mode("errorifexists").parquet(folder)
-    entry = spark.createDataFrame([(increment_id, version + 1, folder)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(_log_path(table_path))
+
+    def add(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy(*PAIR).agg(
+            F.sum("current_stock").alias("current_stock"), F.sum("movements").alias("movements"),
+            F.max("last_movement_id").alias("last_movement_id"))
+
+    table.update(increment_balances(increment).checkpoint(), add, increment_id)
     return True

@@ -9,6 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+
+def struct(**columns: T.DataType) -> T.StructType:
+    """A schema of nullable columns, for bookkeeping tables."""
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
 WAREHOUSES = T.StructType([
     T.StructField("warehouse_id", T.LongType(), False),
     T.StructField("warehouse_name", T.StringType(), False),

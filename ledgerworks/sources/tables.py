@@ -87,6 +87,25 @@ def write_clustered_ledger(ledger: DataFrame, path: str, files: int | None = Non
      .write.mode("errorifexists").parquet(path))
 
 
+def write_referenced_ledger(ledger: DataFrame, path: str, distinct_notes: int = 1_000_000) -> None:
+    """Write ``ledger`` to a new folder with a Bloom filter over the reference notes of each row group.
+
+    A lookup by note then reads only the row groups that may hold it. ``distinct_notes`` is the
+    number of different notes to expect in a row group.
+    """
+    (ledger.write.mode("errorifexists").option("parquet.bloom.filter.enabled#reference_note", "true")
+     .option("parquet.bloom.filter.expected.ndv#reference_note", str(distinct_notes)).parquet(path))
+
+
+def movements_by_reference(ledger: DataFrame, reference_note: str = "PO-1") -> DataFrame:
+    """Every movement booked under exactly this note."""
+    return ledger.where(F.col("reference_note") == F.lit(reference_note)).distinct()
+
+
+# Every movement booked under one purchase order.
+MOVEMENTS_BY_REFERENCE_SQL = "SELECT DISTINCT * FROM stock_movements WHERE reference_note = 'PO-1'"
+
+
 def verify_schema(spark: SparkSession, path: str, table: str, declared,
                   optional: tuple[str, ...] = ()) -> None:
     """Fail, naming table and column, when stored files disagree with ``declared``.

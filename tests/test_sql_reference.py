@@ -11,14 +11,15 @@ import math
 import duckdb
 import pytest
 
-from ledgerworks.plans import (activity, audits, components, history, incoming, loading, planning,
-                               reports, rollups, snapshots, suppliers, valuation)
+from ledgerworks.plans import (activity, audits, components, costs, history, incoming, keys, loading, orders,
+                               planning, rebalancing, reports, reset, rollups, snapshots, suppliers, valuation)
+from ledgerworks.session import scratch_folder
 from ledgerworks.sources import tables
 
-MODULES = [activity, audits, components, history, incoming, loading, planning, reports, rollups,
-           snapshots, suppliers, valuation, tables]
+MODULES = [activity, audits, components, costs, history, incoming, loading, orders, planning, rebalancing,
+           reports, rollups, snapshots, suppliers, valuation, tables]
 TABLES = ["warehouses", "suppliers", "products", "stock_movements", "incoming_movements",
-          "incoming_products", "incoming_warehouses"]
+          "incoming_products", "incoming_warehouses", "open_order_lines"]
 
 
 def _pairs():
@@ -47,7 +48,23 @@ def _previews():
         return loading.warehouse_batch(tables.read_table(spark, root, "incoming_warehouses"),
                                        tables.warehouses(spark, root))
 
-    return [pytest.param(movements, loading.LOAD_MOVEMENT_BATCH_SQL, id="movement_batch"),
+    def reset_ledger(spark, root):
+        dimensions = [tables.read_table(spark, root, name) for name in ("warehouses", "products", "suppliers")]
+        return reset.reset_ledger_tables(spark, scratch_folder(spark, "reset"), *dimensions, tables.movements(spark, root))
+
+    def key_register(spark, root):
+        delivered = [keys.delivered_product_codes(tables.read_table(spark, root, "incoming_products")),
+                     keys.delivered_warehouse_names(tables.read_table(spark, root, "incoming_warehouses"))]
+        return keys.register_all(spark, scratch_folder(spark, "keys"), tables.products(spark, root),
+                                 tables.warehouses(spark, root), delivered).summary()
+
+    def by_reference(spark, root):
+        return tables.movements_by_reference(tables.movements(spark, root))
+
+    return [pytest.param(reset_ledger, reset.RELOADED_LEDGER_SQL, id="reset_ledger"),
+            pytest.param(key_register, keys.KEY_REGISTER_SQL, id="key_register"),
+            pytest.param(by_reference, tables.MOVEMENTS_BY_REFERENCE_SQL, id="by_reference"),
+            pytest.param(movements, loading.LOAD_MOVEMENT_BATCH_SQL, id="movement_batch"),
             pytest.param(products, loading.LOAD_PRODUCT_BATCH_SQL, id="product_batch"),
             pytest.param(warehouses, loading.LOAD_WAREHOUSE_BATCH_SQL, id="warehouse_batch")]
 
