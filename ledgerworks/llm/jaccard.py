@@ -12,8 +12,9 @@ share are found in a sample and grouped by Spark instead, so no bucket grows wit
 least ``need`` of them. So a document with fewer drops out, and the others can leave their
 largest groups up to that number: the smallest group of a similar pair always keeps both. That
 removes documents that merely have a common passage. In each group everything is first compared
-with a few members; then pairs still in different components are compared, so a large group of
-near copies costs a few comparisons per document.
+with one member, then with a few more where that leaves several components, and then pairs still
+in different components are compared. So a large group of near copies costs about one comparison
+per document.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ from ledgerworks.llm.shingles import mix, shingle_sets
 from ledgerworks.operators.components import connected_components
 from ledgerworks.session import ensure_checkpoint_dir, scratch_folder
 
-#: Text bytes whose signatures one bucket holds.
-BUCKET_BYTES = 32 << 20
-#: Members of a group that all others are compared with first.
-PARTNERS = 8
+#: Signatures that one bucket holds, about.
+BUCKET_SIGNATURES = 1_500_000
+#: Members of a group that all others are compared with, in turn: one, then some more where that
+#: did not connect the group.
+PARTNERS = (1, 8)
 #: Documents with one signature from which on it has no place in a bucket, about.
 FREQUENT = 100_000
 #: Copies up to this number are sent to every task, so that the texts stay where they are.
@@ -62,11 +64,20 @@ class SignatureScheme:
         parts = 1 if bound == 0 else int(1.25 * (bound + 1)) + 1
         return top, parts, 4 if top <= 64 else 2 if top <= 256 else 1
 
+    def bands(self, size: int) -> list[tuple[int, int, int]]:
+        """The bands in which a set signs: its own, and that of the largest set it can be similar to."""
+        return sorted({self.band(size), self.band(size * 100 // self.percent)})
+
+    @lru_cache(maxsize=None)
+    def count(self, size: int) -> int:
+        """Most signatures of a set of this size."""
+        return sum(parts * times for _, parts, times in self.bands(size)) if size else 0
+
     def signatures(self, hashes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
         """For each band of a sorted set of hashes: the band, the least number of signatures that
         any similar set shares there, and the 64-bit signatures."""
         size, out = len(hashes), []
-        for top, parts, times in sorted({self.band(size), self.band(size * 100 // self.percent)}):
+        for top, parts, times in self.bands(size):
             bound = int((size + min(size * 100 // self.percent, top)) * self.apart + 1e-9)
             cuts = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
             made, need = [], 0
@@ -88,16 +99,17 @@ def _digest(hashes: np.ndarray) -> int:
     return int(mix(hashes * np.uint64(3)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _describe(docs: DataFrame, kind: str) -> DataFrame:
-    """``doc_id, n_shingles`` and a digest by which equal sets are known."""
+def _describe(docs: DataFrame, kind: str, scheme: SignatureScheme) -> DataFrame:
+    """``doc_id, n_shingles``, a digest by which equal sets are known, and the number of signatures."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             sets = shingle_sets(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([_digest(x) for x in sets], pa.int64())], ["doc_id", "n_shingles", "digest"])
+                 pa.array([_digest(x) for x in sets], pa.int64()), pa.array([scheme.count(len(x)) for x in sets], pa.int64())],
+                ["doc_id", "n_shingles", "digest", "signatures"])
 
-    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, digest long")
+    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, digest long, signatures long")
 
 
 def _signed(texts: pa.Array, scheme: SignatureScheme) -> tuple[list, list, np.ndarray, np.ndarray]:
@@ -141,10 +153,13 @@ def _frequent_groups(docs: DataFrame, scheme: SignatureScheme, frequent: np.ndar
             .select("group_id", *names[1:], "members", F.lit(1).cast("long").alias("weight")))
 
 
-def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str, most: int = FREQUENT) -> DataFrame:
-    """``group_id, doc_id, size``: groups of different sets, two of them at least for every similar pair."""
-    size, count = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    buckets = int((size or 0) // BUCKET_BYTES) + 1
+def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str, signatures: int, count: int,
+                most: int = FREQUENT) -> DataFrame:
+    """``group_id, doc_id, size``: groups of different sets, two of them at least for every similar pair.
+
+    ``count`` is the number of ``docs``, and ``signatures`` that of all their signatures.
+    """
+    buckets = signatures // BUCKET_SIGNATURES + 1
     frequent = _frequent_signatures(docs, scheme, most) if count >= most else np.zeros(0, np.uint64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,38 +279,47 @@ def similar_documents(docs: DataFrame, percent: int = 75, frequent: int = FREQUE
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     kind = dict(docs.dtypes)["doc_id"]
     ensure_checkpoint_dir(spark)
-    described = _describe(docs, kind).checkpoint()
     scheme = SignatureScheme(percent)
+    described = _describe(docs, kind, scheme).checkpoint()
     equal = (described.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("a"))
              .join(described, ["n_shingles", "digest"]).where("a < doc_id").select("a", F.col("doc_id").alias("b"))
              .checkpoint())
     copies = equal.select(F.col("b").alias("doc_id"))
-    copies = F.broadcast(copies) if equal.count() <= _FEW_COPIES else copies
+    count = equal.count()
+    copies = F.broadcast(copies) if count <= _FEW_COPIES else copies
     docs = docs.join(copies, "doc_id", "left_anti")
-    groups = _candidates(docs, scheme, kind, frequent).checkpoint()
+    signatures = described.join(copies, "doc_id", "left_anti").agg(F.sum("signatures")).first()[0] or 0
+    groups = _candidates(docs, scheme, kind, signatures, described.count() - count, frequent).checkpoint()
     path = scratch_folder(spark, "candidate-texts")
     (_with_sketch(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"))
      .write.option("compression", "zstd").parquet(path))
     texts = spark.read.parquet(path)
-    members = groups.join(texts.select("doc_id", *SKETCH), "doc_id")
-    pair = [F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")]
+    sketches = texts.select("doc_id", *SKETCH)
     same_group = F.col("one.group_id") == F.col("two.group_id")
+    pair = [F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")]
+
+    def apart(links: DataFrame | None, groups: DataFrame) -> DataFrame:
+        """The groups that ``links`` leave in several components, with the component of every member."""
+        if links is None:
+            return groups.withColumn("component_id", F.col("doc_id"))
+        known = connected_components(links, "a", "b").select(F.col("id").alias("doc_id"), "component_id")
+        member = groups.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        mixed = member.groupBy("group_id").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
+        return member.join(mixed.where("x < y").select("group_id"), "group_id").checkpoint()
 
     # The order by hash is the same in all groups, so overlapping groups mostly agree on their partners.
     by_hash = Window.partitionBy("group_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-    partners = groups.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= PARTNERS)
-    partners = partners.select("group_id", "doc_id").join(members, ["group_id", "doc_id"])
-    first = (members.alias("one")
-             .join(partners.alias("two"), same_group & (F.col("one.doc_id") != F.col("two.doc_id")) & _may_be_similar(scheme))
-             .select(*pair).distinct())
-    links = _similar(first, texts, percent).checkpoint()
-    known = connected_components(links, "a", "b").select(F.col("id").alias("doc_id"), "component_id")
-    member = groups.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    mixed = member.groupBy("group_id").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
-    member = (member.join(mixed.where("x < y").select("group_id"), "group_id")
-              .join(texts.select("doc_id", *SKETCH), "doc_id"))
-    apart = (F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component_id") != F.col("two.component_id"))
-    rest = (member.alias("one").join(member.alias("two"), same_group & apart & _may_be_similar(scheme))
+    different = (F.col("one.component_id") != F.col("two.component_id")) & _may_be_similar(scheme)
+    links, left = None, apart(None, groups)
+    for partners in PARTNERS:
+        two = left.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= partners).drop("place")
+        near = (left.join(sketches, "doc_id").alias("one")
+                .join(two.join(sketches, "doc_id").alias("two"), same_group & different).select(*pair).distinct())
+        found = _similar(near, texts, percent).checkpoint()
+        links = found if links is None else links.unionByName(found)
+        left = apart(links, left.drop("component_id"))
+    member = left.join(sketches, "doc_id")
+    rest = (member.alias("one").join(member.alias("two"), same_group & different & (F.col("one.doc_id") < F.col("two.doc_id")))
             .select(*pair).distinct())
     links = links.unionByName(_similar(rest, texts, percent)).unionByName(equal)
     found = connected_components(links, "a", "b").select(F.col("id").alias("doc_id"), "component_id")
