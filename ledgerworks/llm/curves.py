@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PREFIX_BYTES = 6
+from ledgerworks.operators.numbering import running_totals
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -39,29 +39,34 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number that sorts like the column; text is read as base 256, by its first bytes."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.substring(F.encode(F.col(name), "UTF-8"), 1, _PREFIX_BYTES)
-        digits = F.rpad(F.hex(head), 2 * _PREFIX_BYTES, "0")
-        return F.conv(digits, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _with_text_ranks(df: DataFrame, name: str, rank: str) -> DataFrame:
+    """``df`` plus ``rank``: how many rows have a smaller text in column ``name``, by whole value."""
+    values = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("_rows"))
+    return df.join(running_totals(values, [name], "_rows", rank).drop("_rows"), name, "left")
 
 
 def with_curve_key(df: DataFrame, dimensions: list[str], bits: int, key: str) -> DataFrame:
     """Add ``key``, the Hilbert index of each row on a grid over ``dimensions``.
 
     Every dimension is cut at its approximate quantiles into at most ``2 ** bits`` cells, so
-    the grid follows the data; a value that fills several quantiles fills one cell. Nulls and
-    NaN lie in the first cell. The quantiles are one bounded row on the driver.
+    the grid follows the data; a value that fills several quantiles fills one cell. Texts count by
+    their place in binary order, however alike they begin, and a frequent one takes up its share of
+    the grid. Nulls and NaN lie in the first cell. The quantiles are one bounded row on the driver.
     """
     if bits * len(dimensions) > 62:
         raise ValueError("a curve key holds at most 62 bits")
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    numbers = [F.nanvl(_as_number(df, d), F.lit(None)) for d in dimensions]
+    columns, ranks = df.columns, []
+    for i, name in enumerate(dimensions):
+        if isinstance(df.schema[name].dataType, T.StringType):
+            df = _with_text_ranks(df, name, f"_rank{i}")
+            name = f"_rank{i}"
+        ranks.append(name)
+    numbers = [F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in ranks]
     row = df.agg(*[F.percentile_approx(x, shares, 20_000).alias(f"d{i}")
                    for i, x in enumerate(numbers)]).first()
-    cuts = [np.unique(np.array(q or [], dtype=float)) for q in row]
+    cuts = [np.array(q or [], dtype=float) for q in row]
+    cuts = [cut if rank not in columns else np.unique(cut) for cut, rank in zip(cuts, ranks)]
 
     @F.pandas_udf("long")
     def index(*columns: pd.Series) -> pd.Series:
@@ -69,4 +74,4 @@ def with_curve_key(df: DataFrame, dimensions: list[str], bits: int, key: str) ->
                  for c, cut in zip(columns, cuts)]
         return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
 
-    return df.withColumn(key, index(*numbers))
+    return df.select(*columns, index(*numbers).alias(key))
