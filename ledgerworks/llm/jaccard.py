@@ -298,26 +298,25 @@ def similar_documents(docs: DataFrame, percent: int = 75, frequent: int = FREQUE
     same_group = F.col("one.group_id") == F.col("two.group_id")
     pair = [F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")]
 
-    def apart(links: DataFrame | None, groups: DataFrame) -> DataFrame:
-        """The groups that ``links`` leave in several components, with the component of every member."""
-        if links is None:
-            return groups.withColumn("component_id", F.col("doc_id"))
+    def apart(links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links from every document to the first of its component, and the groups left in several
+        components, with the component of every member."""
         known = connected_components(links, "a", "b").select(F.col("id").alias("doc_id"), "component_id")
         member = groups.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
         mixed = member.groupBy("group_id").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
-        return member.join(mixed.where("x < y").select("group_id"), "group_id").checkpoint()
+        return (known.where("component_id < doc_id").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b")),
+                member.join(mixed.where("x < y").select("group_id"), "group_id").checkpoint())
 
     # The order by hash is the same in all groups, so overlapping groups mostly agree on their partners.
     by_hash = Window.partitionBy("group_id").orderBy(F.xxhash64("doc_id"), "doc_id")
     different = (F.col("one.component_id") != F.col("two.component_id")) & _may_be_similar(scheme)
-    links, left = None, apart(None, groups)
+    links, left = None, groups.withColumn("component_id", F.col("doc_id"))
     for partners in PARTNERS:
         two = left.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= partners).drop("place")
         near = (left.join(sketches, "doc_id").alias("one")
                 .join(two.join(sketches, "doc_id").alias("two"), same_group & different).select(*pair).distinct())
         found = _similar(near, texts, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        left = apart(links, left.drop("component_id"))
+        links, left = apart(found if links is None else links.unionByName(found), left.drop("component_id"))
     member = left.join(sketches, "doc_id")
     rest = (member.alias("one").join(member.alias("two"), same_group & different & (F.col("one.doc_id") < F.col("two.doc_id")))
             .select(*pair).distinct())
