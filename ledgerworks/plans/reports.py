@@ -235,16 +235,17 @@ FROM f GROUP BY category HAVING SUM(CASE WHEN low THEN 1 ELSE 0 END) > 0
 def low_stock_history(ledger: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Every movement, in a stored warehouse, of every product on the low-stock list.
 
-    The low products form a semi-join filter on the ledger. Spark broadcasts it
-    when small and otherwise shuffles both sides, where adaptive execution
-    splits a hot product's partition across tasks.
+    The low products are joined before copies are removed, so only their movements are
+    shuffled with notes. Spark broadcasts the low products when few and otherwise shuffles
+    both sides, where adaptive execution splits a hot product's partition across tasks.
     """
     low = (products_with_totals(ledger, products).where(F.col("is_low"))
            .select("product_id", "product_code"))
-    rows = distinct_movements(ledger, ["product_id", "warehouse_id", "movement_date",
-                                       "movement_type", "quantity", "reference_note"])
+    rows = distinct_movements(ledger.join(low, "product_id"),
+                              ["product_code", "warehouse_id", "movement_date", "movement_type",
+                               "quantity", "reference_note"])
     w = warehouses.select("warehouse_id", "warehouse_name")
-    return (rows.join(low, "product_id", "inner").join(w, "warehouse_id", "inner")
+    return (rows.join(w, "warehouse_id", "inner")
             .select("movement_id", "product_code", "movement_date", "warehouse_name",
                     "movement_type", "quantity", "reference_note"))
 

@@ -11,12 +11,12 @@ import math
 import duckdb
 import pytest
 
-from ledgerworks.plans import (activity, audits, components, costs, history, incoming, keys, loading, orders,
-                               planning, rebalancing, reports, reset, rollups, snapshots, suppliers, valuation)
+from ledgerworks.plans import (activity, archive, audits, components, costs, history, incoming, keys, loading,
+                               orders, planning, rebalancing, reports, reset, rollups, snapshots, suppliers, valuation)
 from ledgerworks.session import scratch_folder
 from ledgerworks.sources import tables
 
-MODULES = [activity, audits, components, costs, history, incoming, loading, orders, planning, rebalancing,
+MODULES = [activity, archive, audits, components, costs, history, incoming, loading, orders, planning, rebalancing,
            reports, rollups, snapshots, suppliers, valuation, tables]
 TABLES = ["warehouses", "suppliers", "products", "stock_movements", "incoming_movements",
           "incoming_products", "incoming_warehouses", "open_order_lines"]

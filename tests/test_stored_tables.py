@@ -9,7 +9,7 @@ import pytest
 
 from conftest import SEED_MOVEMENTS, SEED_PRODUCTS, SEED_WAREHOUSES
 from ledgerworks import schema as S
-from ledgerworks.plans import audits, keys, loading, reset, updates
+from ledgerworks.plans import archive, audits, keys, loading, reports, reset, rollups, updates
 from ledgerworks.plans.common import Ledger
 from ledgerworks.sources import tables
 from ledgerworks.sources.buckets import BucketTable
@@ -130,3 +130,36 @@ def test_loads_do_not_open_files_of_other_batches(spark, tmp_path):
         with open(path, "wb") as file:
             file.write(b"")
     assert [r.movement_id for r in load(4)] == [4]
+
+
+def test_archiving_keeps_every_balance(spark, edge, tmp_path, monkeypatch):
+    ledger, products, warehouses = edge
+    kept = archive.LedgerArchive(spark, str(tmp_path), ledger.unionByName(ledger))
+    balances = lambda m: [sorted(map(tuple, df.collect())) for df in (
+        reports.stock_summary(m, products, warehouses), reports.low_stock(m, products),
+        rollups.stock_as_of_date(m, products, warehouses, dt.date(2026, 1, 5)))]
+    expected, movements = balances(ledger), {tuple(r) for r in ledger.collect()}
+    assert kept.archived().count() == 0
+    for day in (3, 3, 6):  # once more for the same day, then for a later one
+        keep_from = dt.date(2026, 1, day)
+        live = kept.archive(keep_from).collect()
+        assert balances(kept.live()) == expected
+        old = {m for m in movements if m[5] < keep_from}
+        assert sorted(map(tuple, kept.archived().collect())) == sorted(old)
+        assert {tuple(r)[:9] for r in live if not r.archived_movements} == movements - old
+        carried = {(r.product_id, r.warehouse_id, r.movement_type): r for r in live if r.archived_movements}
+        assert sum(r.archived_movements for r in carried.values()) == len(old)
+        both = carried[4, 1, "OUT"]
+        assert (both.movement_id, both.quantity, both.archived_movements) == (3, 10, 2)
+        assert both.movement_date == keep_from - dt.timedelta(days=1)
+
+    # A stop after the archive is written leaves the earlier state.
+    before = sorted(map(tuple, kept.archived().collect()))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(archive.F, "greatest", stop)
+        with pytest.raises(RuntimeError):
+            kept.archive(dt.date(2026, 1, 9))
+    assert sorted(map(tuple, kept.archived().collect())) == before and balances(kept.live()) == expected
