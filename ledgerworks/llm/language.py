@@ -3,7 +3,7 @@
 Texts become frequencies of hashed 3-byte sequences of letters. Linear support vector
 machines, one for each pair of families and one for each pair of languages of a family,
 vote; only closely related languages are ever compared directly. Training uses a bounded
-sample of labelled documents, prediction reads whole texts.
+sample of labelled documents and fits all separators side by side; prediction reads whole texts.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +29,8 @@ UNKNOWN = "und"
 #: Expected number of different labelled texts of each language used for training, at most.
 SAMPLE_PER_LANGUAGE = 1_000
 DIMENSIONS = 2_048
+#: Classes whose texts meet in one training task, for each of its two sides.
+BLOCK = 4
 _LETTER = re.compile(r"[^\W\d_]")
 # Letters in lower case and bytes of non-ASCII characters stay, all else becomes a space.
 _FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32
@@ -88,8 +88,76 @@ class LanguageModel:
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
 
+def fit_separator(rows: list[np.ndarray], values: list[np.ndarray], side: np.ndarray,
+                  penalty: float = 0.1, passes: int = 30) -> np.ndarray:
+    """Weights, and the bias as the last of them, of a linear support vector machine.
+
+    ``rows`` and ``values`` hold the places and values of each text's features, ``side`` is 1 or
+    -1. Coordinate descent on the dual: each text in turn corrects the weights as far as its own
+    multiplier may go, until a pass changes next to nothing.
+    """
+    most = 1 / (penalty * len(rows))
+    weights, multiplier = np.zeros(DIMENSIONS + 1), np.zeros(len(rows))
+    squares = [float(v @ v) for v in values]
+    order = np.random.default_rng(0)
+    for _ in range(passes):
+        moved = 0.0
+        for i in order.permutation(len(rows)):
+            slack = side[i] * (weights[rows[i]] @ values[i]) - 1
+            new = min(max(multiplier[i] - slack / squares[i], 0.0), most)
+            if new != multiplier[i]:
+                weights[rows[i]] += (new - multiplier[i]) * side[i] * values[i]
+                moved = max(moved, abs(new - multiplier[i]) * squares[i])
+                multiplier[i] = new
+        if moved < 1e-3:
+            break
+    return weights
+
+
+def _training_plan(languages: list[str]) -> list[tuple[str, str, str, int, int, int]]:
+    """``lang, level, class, own_block, first, second``: the training tasks that need a language's texts.
+
+    The families form one level and the languages of each family another. A task compares two
+    blocks of classes of one level, or one block with itself, so a text travels once for each
+    block of its level and not for each pair.
+    """
+    members: dict[str, list[str]] = {}
+    for language in languages:
+        members.setdefault(_family(language), []).append(language)
+    levels = {"": {f: own for f, own in sorted(members.items())}}
+    levels |= {f: {x: [x] for x in own} for f, own in members.items()}
+    plan = []
+    for level, classes in levels.items():
+        blocks = range((len(classes) + BLOCK - 1) // BLOCK)
+        for i, (name, own) in enumerate(classes.items()):
+            plan += [(x, level, name, i // BLOCK, *sorted((i // BLOCK, other)))
+                     for x in own for other in blocks if len(classes) > 1]
+    return plan
+
+
+def _fit_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """All separators of one training task."""
+    rows = rows.sort_values(["lang", "hash"])
+    ones = np.ones(1)
+    places = [np.append(p, DIMENSIONS) for p in rows["places"]]
+    values = [np.concatenate((v, ones)).astype(np.float64) for v in rows["amounts"]]
+    classes, blocks = rows["class"].to_numpy(), dict(zip(rows["class"], rows["own_block"]))
+    across = rows["first"].iloc[0] != rows["second"].iloc[0]
+    found = []
+    for a, b in combinations(sorted(blocks), 2):
+        if across and blocks[a] == blocks[b]:
+            continue
+        use = np.flatnonzero((classes == a) | (classes == b))
+        side = np.where(classes[use] == a, 1.0, -1.0)
+        found.append((a, b, fit_separator([places[i] for i in use], [values[i] for i in use], side).astype(np.float32)))
+    return pd.DataFrame(found, columns=["a", "b", "weights"])
+
+
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows where either is missing or the text has no letter are left out."""
+    """Learn from ``text`` and ``lang``; rows where either is missing or the text has no letter are left out.
+
+    However many languages there are, two queries do this: one sizes the sample, one fits.
+    """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("hash", F.xxhash64("text"))
     # Sampling up to a hash is repeatable and needs no sort. Copies of a text count once, and the
@@ -101,27 +169,22 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     if len(languages) < 2:
         return LanguageModel(languages, {})
 
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_features(x) for x in texts], dtype=object)
+    @F.pandas_udf("places array<int>, amounts array<float>")
+    def features(texts: pd.Series) -> pd.DataFrame:
+        vectors = [text_features(x) for x in texts]
+        places = [np.flatnonzero(v) for v in vectors]
+        return pd.DataFrame({"places": places, "amounts": [v[p] for v, p in zip(vectors, places)]})
 
     bound = F.create_map(*[F.lit(x) for item in last.items() for x in item])[F.col("lang")]
-    sample = (usable.where(F.col("hash") <= bound).dropDuplicates(["lang", "hash"]).select("lang", array_to_vector(features("text")).alias("features"))
-              .repartition(labelled.sparkSession.sparkContext.defaultParallelism).persist())
-    family = {x: _family(x) for x in languages}
-    families = sorted(set(family.values()))
-    in_family = F.create_map(*[F.lit(x) for item in family.items() for x in item])[F.col("lang")]
-    tasks = [(pair, in_family) for pair in combinations(families, 2)]
-    tasks += [(pair, F.col("lang")) for f in families
-              for pair in combinations([x for x in languages if family[x] == f], 2)]
-    separators = {}
-    for (a, b), side in tasks:
-        rows = sample.where(side.isin(a, b)).withColumn("label", (side == a).cast("double"))
-        fitted = LinearSVC(maxIter=15, regParam=1e-3, standardization=False).fit(rows)
-        separators[a, b] = (fitted.coefficients.toArray(), fitted.intercept)
-    sample.unpersist()
+    sample = (usable.where(F.col("hash") <= bound).dropDuplicates(["lang", "hash"])
+              .select("lang", "hash", features("text").alias("_f")).select("lang", "hash", "_f.*"))
+    plan = labelled.sparkSession.createDataFrame(
+        _training_plan(languages), "lang string, level string, class string, own_block int, first int, second int")
+    fitted = (sample.join(F.broadcast(plan), "lang").groupBy("level", "first", "second")
+              .applyInPandas(_fit_block, "a string, b string, weights array<float>"))
+    separators = {(r["a"], r["b"]): (np.array(r["weights"][:-1]), r["weights"][-1]) for r in fitted.collect()}
     model = LanguageModel(languages, separators)
-    model.families = {f: model.families[f] for f in families}
+    model.families = dict(sorted(model.families.items()))
     return model
 
 

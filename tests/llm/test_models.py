@@ -33,6 +33,25 @@ def test_language_with_few_texts_copied_often(spark):
     assert found.where("lang = lang_pred").count() == 2
 
 
+def test_many_languages_train_in_as_many_jobs_as_few(spark):
+    # Made-up languages, each with words of its own letters.
+    random, letters = np.random.default_rng(0), list("abcdefghijklmnopqrstuvwxyz")
+    rows = []
+    for language in range(60):
+        often = random.random(26) ** 2
+        words = ["".join(random.choice(letters, 4, p=often / often.sum())) for _ in range(60)]
+        rows += [(" ".join(random.choice(words, 40)), f"x{language:02}", i % 3 == 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, "text string, lang string, unseen boolean")
+    jobs = []
+    for group, part in (("few", docs.where("lang < 'x03'")), ("many", docs)):
+        spark.sparkContext.setJobGroup(group, group)
+        model = train_language_model(part.where("not unseen"))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 1 and len(model.pairs) == 60 * 59 // 2
+    assert identify_language(docs.where("unseen"), model).where("lang = lang_pred").count() > 0.97 * 600
+
+
 def test_quality(spark, odd_docs, no_docs, data_dir):
     assert text_statistics("a b c a b c d\nx #\nx #\n \n")[:5] == (11, 11, 2, 1, 6)
     assert text_statistics(None)[:5] == (0, 0, 0, 0, 0)
