@@ -23,15 +23,18 @@ def similar_product_names(products: DataFrame, max_distance: int = 2) -> DataFra
     name signs with all it can become that way, and only names that share a signature are
     compared. Few others share one, so the work follows the number of pairs found. A name has as
     many signatures as it has choices of characters: about 200 for a usual one, and some 11,000
-    for the longest allowed.
+    for the longest allowed. There are far more of them than names, so both sides of the join are
+    shuffled and sorted; a copy for every task would not fit.
     """
+    # A number of tasks is given, since few names would otherwise be signed in a single one.
+    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = (products.select(normalized_name().alias("name")).where("name IS NOT NULL")
-             .groupBy("name").agg(F.count("*").alias("products")))
+             .repartition(tasks, "name").groupBy("name").agg(F.count("*").alias("products")))
     variants = F.array("name")
     for _ in range(max_distance):
         variants = F.array_distinct(F.concat(variants, F.flatten(F.transform(variants, _without_one))))
     signed = names.select("name", "products", F.explode(F.transform(variants, lambda v: F.xxhash64(v))).alias("signature"))
-    pairs = (signed.alias("a").join(signed.alias("b"), "signature").where("a.name < b.name")
+    pairs = (signed.alias("a").hint("merge").join(signed.alias("b").hint("merge"), "signature").where("a.name < b.name")
              .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"),
                      F.col("a.products").alias("products_a"), F.col("b.products").alias("products_b")).distinct())
     return (pairs.withColumn("distance", F.levenshtein("name_a", "name_b")).where(F.col("distance") <= max_distance)

@@ -43,6 +43,11 @@ def test_similar_names_equal_all_pairs(spark, most):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_signatures_of_names_are_not_broadcast(spark, capsys):
+    similar_product_names(spark.createDataFrame([("bolt m8",), ("bolt m6",)], "product_name string")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def moved(spark):
     """Made-up transfers among five warehouses, some back to where they came from."""
