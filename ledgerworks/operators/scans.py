@@ -13,7 +13,8 @@ job. Here the rows are cut into ranges of the full order instead:
    running value of the earlier ranges added, from a table that never has more
    rows than there are ranges and is therefore safe to broadcast.
 
-The result equals the plain window.
+The result equals the plain window. With the ``size`` of the rows, ranges and tasks grow in
+number instead of length.
 """
 
 from __future__ import annotations
@@ -23,29 +24,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerworks.operators.sizing import tasks_for
 from ledgerworks.session import ensure_checkpoint_dir
 
 
 def ordered_scan(rows: DataFrame, keys: Sequence[str], order_col: str, id_col: str,
                  aggs: dict[str, tuple[str, str, bool]], *,
-                 dedupe: bool = True, attrs: DataFrame | None = None) -> DataFrame:
+                 dedupe: bool = True, attrs: DataFrame | None = None, size: int | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``(order_col, id_col)`` order.
 
     ``aggs`` maps an output name to ``(kind, value_column, inclusive)`` where
     kind is ``"sum"`` or ``"max"`` and ``inclusive`` says whether the current
     row counts. ``dedupe`` drops rows repeating an id (exact copies).
     ``attrs`` is an optional per-key table joined per key and range, so per-key
-    attributes reach every row without a join on the skewed key itself. Keys
-    must not be null.
+    attributes reach every row without a join on the skewed key itself. ``size``
+    is the number of rows or more, as counted in their source; without it, the
+    session's settings decide on the number of ranges. Keys must not be null.
     """
     if attrs is not None and not keys:
         raise ValueError("per-key attributes need at least one key column")
     ensure_checkpoint_dir(rows.sparkSession)
     keys = list(keys)
-    ranged = rows.repartitionByRange(*keys, order_col, id_col)
+    tasks = tasks_for(rows.sparkSession, size)
+    # The range is noted first: removing copies may move rows when a key or the order is constant.
+    ranged = rows.repartitionByRange(*tasks, *keys, order_col, id_col).withColumn("_range", F.spark_partition_id())
     if dedupe:
         ranged = ranged.distinct()
-    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranged = ranged.checkpoint()
     place = ["_range", *keys]
 
     functions = {"sum": F.sum, "max": F.max}
@@ -62,7 +67,8 @@ def ordered_scan(rows: DataFrame, keys: Sequence[str], order_col: str, id_col: s
     local = {f"_l_{name}": functions[kind](value).over(
                  in_range.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
              for name, (kind, value, inclusive) in aggs.items()}
-    scanned = ranged.select("*", *[c.alias(n) for n, c in local.items()])
+    dealt = ranged.repartition(*tasks, *place) if tasks else ranged
+    scanned = dealt.select("*", *[c.alias(n) for n, c in local.items()])
     if attrs is not None:
         scanned = scanned.join(totals.select(*place).join(attrs, keys), place, "left")
     scanned = scanned.join(F.broadcast(offsets), place, "left")

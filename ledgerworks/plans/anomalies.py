@@ -56,7 +56,7 @@ def unusual_movement_flags(ledger: DataFrame, max_score: float = MAX_SCORE,
     rows = d.withColumns({"_all": F.lit(0), "_entered": entered})
     scanned = ordered_scan(rows, PAIR, "_all", "movement_id",
                            {"_prior_date": ("max", "_entered", False)},
-                           dedupe=False, attrs=stats)
+                           dedupe=False, attrs=stats, size=ledger.count())
     quartiles = F.when(mv.is_receipt(), F.col("_q_in")).when(mv.is_issue(), F.col("_q_out"))
     scanned = scanned.select("*", quartiles.alias("_q"))
     typical = F.col("_q")[1]

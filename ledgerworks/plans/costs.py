@@ -24,7 +24,8 @@ def issue_costs_at_last_receipt(ledger: DataFrame) -> DataFrame:
     moved = ledger.where(costed | mv.is_issue()).select(
         "movement_id", *PAIR, "movement_date", "quantity", mv.is_issue().alias("issued"),
         F.when(costed, receipt).alias("receipt"))
-    scanned = ordered_scan(moved, PAIR, "movement_date", "movement_id", {"last": ("max", "receipt", False)})
+    scanned = ordered_scan(moved, PAIR, "movement_date", "movement_id", {"last": ("max", "receipt", False)},
+                           size=ledger.count())
     cost = F.col("quantity").cast("decimal(20,0)") * F.col("last.cost")
     return scanned.where("issued").select(
         "movement_id", *PAIR, "movement_date", "quantity", F.col("last.id").alias("receipt_id"),

@@ -30,7 +30,7 @@ def running_balances(ledger: DataFrame) -> DataFrame:
                          F.lit(1).cast("long").alias("one"))
     scanned = ordered_scan(rows, PAIR, "movement_date", "movement_id",
                            {"balance_after": ("sum", "signed_quantity", True),
-                            "position": ("sum", "one", True)})
+                            "position": ("sum", "one", True)}, size=ledger.count())
     return scanned.drop("one")
 
 

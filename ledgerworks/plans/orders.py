@@ -40,7 +40,7 @@ def order_allocation(order_lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     stock = pair_totals(ledger).withColumnRenamed("current_stock", "stock")
     served = ordered_scan(open_promises(order_lines, ledger), PAIR, "order_date", "order_no",
-                          {"before": ("sum", "open_units", False)}, dedupe=False, attrs=stock)
+                          {"before": ("sum", "open_units", False)}, dedupe=False, attrs=stock, size=order_lines.count())
     left = F.greatest(F.coalesce("stock", F.lit(0)), F.lit(0)) - F.col("before")
     return served.select("order_no", *PAIR, "order_date", "open_units",
                          F.greatest(F.least("open_units", left), F.lit(0)).alias("allocated_units"))

@@ -42,7 +42,7 @@ def _layers_on_hand(ledger: DataFrame, per_pair: DataFrame) -> DataFrame:
                       (-F.col("movement_id")).alias("newest_id")))
     scanned = ordered_scan(layers, PAIR, "newest_first", "newest_id",
                            {"newer_units": ("sum", "units", False)},
-                           attrs=per_pair.select(*PAIR, F.col("on_hand").alias("pair_on_hand")))
+                           attrs=per_pair.select(*PAIR, F.col("on_hand").alias("pair_on_hand")), size=ledger.count())
     taken = F.least(F.col("units"),
                     F.greatest(F.col("pair_on_hand") - F.col("newer_units"), F.lit(0).cast("long")))
     return (scanned.select(*PAIR, "movement_date", taken.alias("taken"), "unit_cost_at_movement")
@@ -147,7 +147,7 @@ def fifo_issue_costs(ledger: DataFrame) -> DataFrame:
     receipts = ordered_scan(
         counted.where(mv.is_receipt()).select("movement_id", *PAIR, "movement_date", mv.qty64().alias("units"),
                                               F.col("unit_cost_at_movement").alias("cost")),
-        PAIR, "movement_date", "movement_id", {"place": ("sum", "units", False)})
+        PAIR, "movement_date", "movement_id", {"place": ("sum", "units", False)}, size=ledger.count())
 
     def bend(place, sign: int):
         return F.struct(place.alias("place"), (F.col("cost") * sign).alias("cost"), F.lit(sign).alias("costed"))
@@ -164,7 +164,7 @@ def fifo_issue_costs(ledger: DataFrame) -> DataFrame:
     points = (bends.unionByName(months, allowMissingColumns=True)
               .withColumns({"cost_place": F.col("cost") * place, "costed_place": F.col("costed") * F.col("place")}))
     sums = {f"s_{c}": ("sum", c, True) for c in ("cost", "costed", "cost_place", "costed_place")}
-    heights = (ordered_scan(points, PAIR, "place", "month", sums, dedupe=False).where(F.col("month").isNotNull())
+    heights = (ordered_scan(points, PAIR, "place", "month", sums, dedupe=False, size=2 * ledger.count()).where(F.col("month").isNotNull())
                .select(*PAIR, "month", "units_issued",
                        (F.col("s_cost").cast("decimal(17,2)") * place - F.col("s_cost_place")).alias("cost"),
                        (F.col("s_costed") * F.col("place") - F.col("s_costed_place")).alias("costed")))

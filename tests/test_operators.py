@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.text import order_number
+from ledgerworks.operators import sizing
 from ledgerworks.operators.components import bipartite_components
 from ledgerworks.operators.numbering import number_rows
 from ledgerworks.operators.scans import ordered_scan
@@ -29,6 +30,24 @@ def test_ordered_scan_equals_plain_window(spark):
         sorted(map(tuple, expected.collect()))
 
 
+def test_ordered_scan_adds_tasks_for_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 2_000)
+    rows = spark.range(200_000).select(F.floor(F.col("id") / 10**9).alias("k"), F.col("id").alias("day"), "id", F.lit(1).cast("long").alias("one"))
+    got = ordered_scan(rows, ["k"], "day", "id", {"nth": ("sum", "one", True)}, size=200_000)
+    assert got.where("nth = id + 1").count() == 200_000
+    assert max(r[1] for r in got.groupBy(F.spark_partition_id()).count().collect()) < 15_000
+
+
+def test_ordered_scan_with_a_constant_key(spark):
+    rows = spark.range(20_000).select(F.lit(1).alias("k"), F.lit(0).alias("day"), "id", F.lit(1).cast("long").alias("one"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = ordered_scan(rows, ["k"], "day", "id", {"nth": ("sum", "one", True)})
+        assert got.where("nth = id + 1").count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_number_rows_is_dense_and_ordered(spark):
     rng = random.Random(3)
     keys = rng.sample(range(10_000), 500)
