@@ -109,7 +109,7 @@ def stockout_intervals(ledger: DataFrame) -> DataFrame:
               .select("movement_id", *PAIR, "movement_date",
                       is_start.alias("is_start"), F.lit(1).cast("long").alias("one")))
     numbered = ordered_scan(events, PAIR, "movement_date", "movement_id",
-                            {"event_no": ("sum", "one", True)}, dedupe=False)
+                            {"event_no": ("sum", "one", True)}, dedupe=False, size=ledger.count())
     starts = numbered.where("is_start").select(
         *PAIR, F.col("movement_id").alias("start_movement_id"),
         F.col("movement_date").alias("start_date"), "event_no")
