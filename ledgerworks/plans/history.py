@@ -155,10 +155,9 @@ def backdated_entries(ledger: DataFrame, days: int = 30, as_of="2026-12-31") ->
     ledger in id order (no single-task window).
     """
     entered = F.when(F.col("movement_date") <= F.lit(str(as_of)).cast("date"), F.col("movement_date"))
-    rows = ledger.select("movement_id", "movement_date", entered.alias("entered"),
-                         F.lit(0).alias("whole_ledger"), F.lit(0).alias("id_order"))
-    scanned = ordered_scan(rows, ["whole_ledger"], "id_order", "movement_id",
-                           {"prior_max_date": ("max", "entered", False)})
+    rows = ledger.select("movement_id", "movement_date", entered.alias("entered"))
+    scanned = ordered_scan(rows, [], "movement_id", "movement_id",
+                           {"prior_max_date": ("max", "entered", False)}, size=ledger.count())
     gap = F.datediff("prior_max_date", "movement_date")
     return (scanned.where(gap > days)
             .select("movement_id", "movement_date", "prior_max_date", gap.alias("gap_days")))
