@@ -18,16 +18,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerworks.operators.sizing import tasks_for
 
-def distinct_movements(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+
+def distinct_movements(ledger: DataFrame, columns: Sequence[str] | None = None,
+                       size: int | None = None) -> DataFrame:
     """One row per movement_id, keeping only ``columns`` (plus the id).
 
     Projecting before deduplicating keeps the shuffle as narrow as the report
-    that uses it.
+    that uses it. For wide rows, give the ``size`` of the ledger: they are then dealt
+    by id to as many tasks as it needs, and stay dealt so for a join on the id.
     """
     if columns is not None:
         keep = ["movement_id"] + [c for c in columns if c != "movement_id"]
         ledger = ledger.select(*keep)
+    if size is not None:
+        ledger = ledger.repartition(*tasks_for(ledger.sparkSession, size), "movement_id")
     return ledger.distinct()
 
 

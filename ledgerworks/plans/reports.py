@@ -243,7 +243,7 @@ def low_stock_history(ledger: DataFrame, products: DataFrame, warehouses: DataFr
            .select("product_id", "product_code"))
     rows = distinct_movements(ledger.join(low, "product_id"),
                               ["product_code", "warehouse_id", "movement_date", "movement_type",
-                               "quantity", "reference_note"])
+                               "quantity", "reference_note"], size=ledger.count())
     w = warehouses.select("warehouse_id", "warehouse_name")
     return (rows.join(w, "warehouse_id", "inner")
             .select("movement_id", "product_code", "movement_date", "warehouse_name",
