@@ -15,7 +15,9 @@ def ledger_extract_changes(earlier: DataFrame, later: DataFrame, id_column: str
 
     Both have the same columns and one row per id. Each range of ids is summed up by its row count
     and two checksums, which is all that is exchanged for equal ranges. Only rows of ranges that
-    differ are shuffled and compared, null being equal to null. A deleted row has its old values,
+    differ are compared, null being equal to null. The numbers of those ranges, one for thousands
+    of rows, go to every task, so that rows are shuffled by id alone, or not at all if they are
+    dealt by id already. A deleted row has its old values,
     any other its new ones.
     """
     columns = later.columns
@@ -29,7 +31,7 @@ def ledger_extract_changes(earlier: DataFrame, later: DataFrame, id_column: str
 
     differing = (sums(earlier, "old").join(sums(later, "new"), "block", "full_outer")
                  .where(~F.col("old").eqNullSafe(F.col("new"))).select("block"))
-    pick = lambda rows, name: (rows.withColumn("block", block).join(differing, "block", "left_semi")
+    pick = lambda rows, name: (rows.withColumn("block", block).join(F.broadcast(differing), "block", "left_semi")
                                .select(id_column, F.struct(*columns).alias(name)))
     change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
               .when(~F.col("old").eqNullSafe(F.col("new")), "update"))
