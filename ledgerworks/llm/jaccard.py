@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from ledgerworks.llm.batches import by_text_size
 from ledgerworks.llm.shingles import mix, shingle_sets
 from ledgerworks.operators.components import connected_components
+from ledgerworks.operators.membership import drop_listed, keep_listed
 from ledgerworks.session import ensure_checkpoint_dir, scratch_folder
 
 #: Signatures that one bucket holds, about.
@@ -99,6 +100,18 @@ def _digest(hashes: np.ndarray) -> int:
     return int(mix(hashes * np.uint64(3)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Rows of numbers with the bytes of equal place side by side: the upper ones are mostly zero and compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(packed: list[bytes], kind: type, columns: int = 1) -> np.ndarray:
+    """The rows of several calls of ``_planes``, one after another."""
+    width = np.dtype(kind).itemsize * columns
+    planes = [np.frombuffer(x, np.uint8).reshape(width, -1) for x in packed]
+    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(kind)
+
+
 def _describe(docs: DataFrame, kind: str, scheme: SignatureScheme) -> DataFrame:
     """``doc_id, n_shingles``, a digest by which equal sets are known, and the number of signatures."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,33 +185,32 @@ def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str, signatures:
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             of = np.array([b[0] for b in bands], np.int64)
             about = [np.array(batch["doc_id"].to_pylist(), np.int64)[of],
-                     np.array([_digest(x) for x in sets], np.int64)[of],
-                     np.array([(len(sets[b[0]]), b[1], b[2]) for b in bands], np.int64).reshape(-1, 3)]
+                     np.array([(len(sets[b[0]]), b[1], b[2]) for b in bands], np.int32).reshape(-1, 3)]
             rows = []
             for i, (a, b) in enumerate(zip(ends, ends[1:])):
                 if a < b:
                     high = signed[order[a:b]] >> np.uint64(24)
                     who, counts = np.unique(owner[order[a:b]], return_counts=True)
                     rows.append((i, (high >> np.uint64(8)).astype(np.uint32).tobytes(),
-                                 high.astype(np.uint8).tobytes(), *[x[who].tobytes() for x in about],
-                                 counts.astype(np.int32).tobytes()))
+                                 high.astype(np.uint8).tobytes(), *[_planes(x[who]) for x in about],
+                                 _planes(counts.astype(np.int32))))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))], names)
 
     def match(group: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        counts = read("counts", np.int32)
+        counts = _from_planes(group["counts"].to_pylist(), np.int32)[:, 0]
         key = read("high", np.uint32).astype(np.int64) << 8 | read("low", np.uint8)
         order = np.argsort(key, kind="stable")
         same = key[order][1:] == key[order][:-1]
         order = order[np.append(same, False) | np.insert(same, 0, False)] if len(key) else order
         who = np.repeat(np.arange(len(counts)), counts)[order]
-        key, ids, digest = key[order], read("ids", np.int64)[who], read("digests", np.int64)[who]
-        order = np.lexsort((ids, digest, key))
-        key, ids, digest, who = key[order], ids[order], digest[order], who[order]
+        key, ids = key[order], _from_planes(group["ids"].to_pylist(), np.int64)[who, 0]
+        order = np.lexsort((ids, key))
+        key, ids, who = key[order], ids[order], who[order]
         first = np.ones(len(key), bool)
-        first[1:] = (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])
+        first[1:] = (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])
         key, ids, who = key[first], ids[first], who[first]
         starts = np.flatnonzero(np.insert(key[1:] != key[:-1], 0, True)) if len(key) else np.zeros(0, np.int64)
         members = np.diff(np.append(starts, len(key)))
@@ -209,12 +221,12 @@ def _candidates(docs: DataFrame, scheme: SignatureScheme, kind: str, signatures:
         weights[chosen] = weight
         weights = np.repeat(weights * (members > 1), members)
         keep = weights > 0
-        size, band, need = read("traits", np.int64).reshape(-1, 3)[who[keep]].T
+        size, band, need = _from_planes(group["traits"].to_pylist(), np.int32, 3)[who[keep]].T.astype(np.int64)
         columns = [np.repeat(name, members)[keep].astype(np.int64), ids[keep], size, band, need,
                    np.repeat(members, members)[keep], weights[keep]]
         return pa.table([pa.array(np.ascontiguousarray(c)) for c in columns], shared)
 
-    names = ["bucket", "high", "low", "ids", "digests", "traits", "counts"]
+    names = ["bucket", "high", "low", "ids", "traits", "counts"]
     shared = ["group_id", "doc_id", "size", "band", "need", "members", "weight"]
     packed = docs.select("doc_id", "text").mapInArrow(
         sign, "bucket long, " + ", ".join(f"{n} binary" for n in names[1:]))
@@ -286,12 +298,15 @@ def similar_documents(docs: DataFrame, percent: int = 75, frequent: int = FREQUE
              .checkpoint())
     copies = equal.select(F.col("b").alias("doc_id"))
     count = equal.count()
-    copies = F.broadcast(copies) if count <= _FEW_COPIES else copies
-    docs = docs.join(copies, "doc_id", "left_anti")
+    if count <= _FEW_COPIES:
+        copies = F.broadcast(copies)
+        signed = docs.join(copies, "doc_id", "left_anti")
+    else:
+        signed = drop_listed(docs, copies, "doc_id")
     signatures = described.join(copies, "doc_id", "left_anti").agg(F.sum("signatures")).first()[0] or 0
-    groups = _candidates(docs, scheme, kind, signatures, described.count() - count, frequent).checkpoint()
+    groups = _candidates(signed, scheme, kind, signatures, described.count() - count, frequent).checkpoint()
     path = scratch_folder(spark, "candidate-texts")
-    (_with_sketch(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"))
+    (_with_sketch(keep_listed(docs, groups.select("doc_id").distinct(), "doc_id"))
      .write.option("compression", "zstd").parquet(path))
     texts = spark.read.parquet(path)
     sketches = texts.select("doc_id", *SKETCH)

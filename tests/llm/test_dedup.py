@@ -1,6 +1,9 @@
 """Line, near-copy and passage removal against plain versions of the same rules."""
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from ledgerworks.llm import jaccard
 from ledgerworks.llm.jaccard import similar_documents
 from ledgerworks.llm.line_dedup import drop_repeated_lines
@@ -72,3 +75,16 @@ def test_passages(odd_docs, texts):
 def test_empty_tables(no_docs):
     for operator in (drop_repeated_lines, similar_documents, remove_repeated_passages):
         assert operator(no_docs).count() == 0
+
+
+def test_many_copies_give_the_same_groups(odd_docs, monkeypatch):
+    expected = sorted(similar_documents(odd_docs).collect())
+    monkeypatch.setattr(jaccard, "_FEW_COPIES", 0)
+    assert sorted(similar_documents(odd_docs).collect()) == expected
+
+
+def test_signatures_take_little_room_beside_their_hashes():
+    ids = np.arange(1_000_000, 1_002_000)
+    packed = jaccard._planes(ids)
+    assert (jaccard._from_planes([packed, packed], np.int64)[:, 0] == np.tile(ids, 2)).all()
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 2.5 * len(ids) < len(pa.compress(ids.tobytes(), "lz4", asbytes=True))

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.text import order_number
-from ledgerworks.operators import sizing
+from ledgerworks.operators import membership, sizing
 from ledgerworks.operators.components import bipartite_components
 from ledgerworks.operators.numbering import number_rows
 from ledgerworks.operators.scans import ordered_scan
@@ -102,3 +102,20 @@ def test_order_numbers_of_any_length(spark):
     notes = ["Order #12", "order #12345678901234567890", "Order #" + "9" * 45, "order # 3", None]
     df = spark.createDataFrame([(n,) for n in notes], "reference_note string")
     assert [r[0] for r in df.select(order_number()).collect()] == [12, None, None, None, None]
+
+
+def test_rows_are_kept_and_dropped_by_long_lists(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, f"text {i}") for i in [*range(3_000), 5, 6, None]], "id long, text string")
+    ids = spark.range(0, 6_000, 5)
+    listed = sorted(r.text for r in rows.collect() if r.id is not None and r.id % 5 == 0)
+    others = sorted(r.text for r in rows.collect() if r.id is None or r.id % 5)
+    for bits in (membership.MOST_BITS, 1):  # with one bit, every row may be listed
+        monkeypatch.setattr(membership, "MOST_BITS", bits)
+        assert sorted(r.text for r in membership.keep_listed(rows, ids, "id").collect()) == listed
+        assert sorted(r.text for r in membership.drop_listed(rows, ids, "id").collect()) == others
+    assert membership.drop_listed(rows, ids.limit(0), "id").count() == rows.count()
+
+
+def test_few_unlisted_rows_are_shuffled(spark):
+    rows, ids = spark.range(20_000), spark.range(0, 20_000, 50)
+    assert membership._marked(rows, ids, "id").where("_listed").count() < 2_500
