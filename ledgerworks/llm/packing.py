@@ -29,6 +29,23 @@ _AXES = ["x0", "x1", "x2"]
 _CURVE_BITS = 8
 # Texts encoded together; more of them share more words, but take more memory.
 _TEXT_BYTES = 12 << 20
+
+
+def _encoded(docs: pa.RecordBatch, ranks: str, end: int, width: int, axes: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``tokenize`` for some documents."""
+    coded = encode_texts(docs["text"], load_encoding(ranks))
+    values, at = coded.values.to_numpy(), coded.offsets.to_numpy()
+    places, ids = np.zeros((len(coded), len(axes[0]))), []
+    for i, (a, b) in enumerate(zip(at, at[1:])):
+        own = np.append(values[a:b], end)
+        places[i] = np.bincount(own % _HASHED, minlength=_HASHED) @ axes / len(own)
+        ids.append(own.astype(f"<u{width}").tobytes())
+    return pa.RecordBatch.from_arrays(
+        [docs["doc_id"], pa.array(ids, pa.binary()), pa.array(np.diff(at) + 1, pa.int64()),
+         pa.array([width] * len(ids), pa.int32()), *[pa.array(x) for x in np.ascontiguousarray(places.T)]],
+        ["doc_id", "ids", "n_tokens", "width", *_AXES])
+
+
 def tokenize(docs: DataFrame, ranks: str, end: int = 0) -> DataFrame:
     """``doc_id``, its token ids with ``end`` after them, their count, and the projected vector."""
     width = 2 if max(end, max(load_ranks(ranks).values())) < 1 << 16 else 4
@@ -36,16 +53,9 @@ def tokenize(docs: DataFrame, ranks: str, end: int = 0) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         axes = np.random.default_rng(11).standard_normal((_HASHED, len(_AXES)))
         for batch in by_text_size(batches, limit=_TEXT_BYTES):
-            coded = encode_texts(batch["text"], load_encoding(ranks))
-            values, at = coded.values.to_numpy(), coded.offsets.to_numpy()
-            ids = [np.append(values[a:b], end).astype(f"<u{width}") for a, b in zip(at, at[1:])]
-            places = np.array([np.bincount(x % _HASHED, minlength=_HASHED) @ axes / len(x)
-                               for x in ids]).reshape(-1, len(_AXES))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([x.tobytes() for x in ids], pa.binary()),
-                 pa.array([len(x) for x in ids], pa.int64()), pa.array([width] * len(ids), pa.int32()),
-                 *[pa.array(places[:, i]) for i in range(len(_AXES))]],
-                ["doc_id", "ids", "n_tokens", "width", *_AXES])
+            # Nothing of one batch is held while the next is encoded.
+            yield _encoded(batch, ranks, end, width, axes)
+            pa.default_memory_pool().release_unused()
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(

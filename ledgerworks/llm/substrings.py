@@ -60,6 +60,7 @@ class _Block:
     """The texts of a block in the order of their ids, and the runs of strings in them."""
 
     def __init__(self, group: pa.Table):
+        pa.default_memory_pool().release_unused()
         ids = np.array(group["doc_id"].to_pylist(), dtype=np.int64)
         texts = [(x or "").encode() for x in group["text"].to_pylist()]
         self.order = np.array(sorted(range(len(ids)), key=lambda i: (ids[i], texts[i])))
@@ -192,7 +193,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         """The repeated runs, and the strings of runs to be looked at one by one."""
         repeated, answer = entries.repeated(_answers_of(answers, 0))
         at = block.strings_of(np.flatnonzero(~repeated & (answer & 2 > 0)))
-        return repeated, at, _Entries(block, block.strings[at], at, block.strings[at], blocks)
+        strings = block.strings[at]
+        return repeated, at, _Entries(block, strings, at, strings, blocks)
 
     def send_runs(group: pa.Table) -> pa.Table:
         return runs(_Block(group)).table(group["block"][0].as_py(), 0)

@@ -93,4 +93,6 @@ def encode_texts(texts: pa.Array, encoding: tiktoken.Encoding) -> pa.ListArray:
     """The token ids of every text, with each distinct word of the batch encoded once."""
     words = split_words(texts)
     coded = words.flatten().dictionary_encode()
+    # From here on, only the places of the words are needed.
+    words = pa.ListArray.from_arrays(pa.array(words.offsets.to_numpy() - words.offsets[0].as_py()), coded.indices)
     return ids_of_texts(words, coded.indices, encode_words(coded.dictionary, encoding))

@@ -1,6 +1,10 @@
 """Encoding, packing and sharding: exact round trips and exact sizes."""
+import weakref
+
 import numpy as np
+import pyarrow as pa
 
+from ledgerworks.llm import packing
 from ledgerworks.llm.bpe import decode_documents, encode_documents
 from ledgerworks.llm.curves import hilbert_index
 from ledgerworks.llm.packing import pack
@@ -44,3 +48,22 @@ def test_empty_tables(no_docs):
     assert encode_documents(no_docs, default_ranks()).count() == 0
     assert pack(no_docs, default_ranks()).count() == 0
     assert shard_along_curve(no_docs, ["lang"], ["doc_id"]).count() == 0
+
+
+def test_tokens_of_one_batch_are_let_go_before_the_next(monkeypatch):
+    class Docs:
+        dtypes = [("doc_id", "bigint")]
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, encode, schema: encode
+
+    made, encode_texts = [], packing.encode_texts
+
+    def encode(*args):
+        assert all(x() is None for x in made)
+        coded = encode_texts(*args)
+        made.append(weakref.ref(coded))
+        return coded
+
+    monkeypatch.setattr(packing, "encode_texts", encode)
+    batch = pa.record_batch({"doc_id": [1, 2], "text": ["one two", None]})
+    assert sum(x.num_rows for x in packing.tokenize(Docs(), default_ranks())(iter([batch] * 3))) == 6 and len(made) == 3
