@@ -399,11 +399,13 @@ def _load(spark: SparkSession, root: str, table: str, id_column: str, incoming:
     else:
         names, held = KeyRegister(spark, register.keys_path), keys(incoming)
         checked = check(incoming, names.reused(held)).join(pending.select(*LINE).distinct(), LINE, "left_semi")
-    violations = _explode(checked)
-    accepted = accept(checked)
-    start = register.high_water(id_column)
-    numbered = number_rows(accepted, ARRIVAL, id_column, start)
-    register.register(numbered, violations, uuid.uuid4().hex)
+    # Numbering, the range of batches and both registers read the checked lines: check them once.
+    checked.persist()
+    try:
+        numbered = number_rows(accept(checked), ARRIVAL, id_column, register.high_water(id_column))
+        register.register(numbered, _explode(checked), uuid.uuid4().hex)
+    finally:
+        checked.unpersist()
     if keys is not None:
         names.add(held)
     register.publish(id_column)

@@ -96,6 +96,19 @@ def test_load_numbers_after_stored_and_is_idempotent(spark, ledger_root):
     assert quarantine.select("batch_id", "line_no").distinct().count() == 13
 
 
+def test_a_load_checks_each_line_once(spark, ledger_root):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(text):
+        read.add(1)
+        return text
+
+    lines = [_line(n, qty="5" if n % 3 else "x", note="made up") for n in range(1, 31)]
+    incoming = spark.createDataFrame(lines, S.INCOMING_MOVEMENTS).withColumn("reference_note", F.udf(note)("reference_note"))
+    assert loading.load_movement_batch(spark, ledger_root, incoming).count() == 20
+    assert read.value == 30
+
+
 def test_stopped_load_is_completed_by_rerun(spark, ledger_root):
     """A run that registered its rows but stopped before appending them."""
     incoming = spark.createDataFrame(MOVEMENT_LINES, S.INCOMING_MOVEMENTS)
